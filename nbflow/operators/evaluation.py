@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nbflow.functions.metrics import NAN, f1_score, nan_ratio
+from nbflow.functions.metrics import f1_score, nan, nan_ratio
 
 
 def confusion_counts(
@@ -76,7 +76,7 @@ def class_metrics(counts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 def macro_average(metrics: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Plain means of the class precision, recall and F1 (NaN spreads)."""
     return metrics.groupBy(*by).agg(
-        *[F.coalesce(F.avg(m), NAN).alias(m) for m in ("precision", "recall", "f1")]
+        *[F.coalesce(F.avg(m), nan()).alias(m) for m in ("precision", "recall", "f1")]
     )
 
 

@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from nbflow.functions.metrics import nan_ratio
 from nbflow.functions.text import doc_name_of, is_hidden_name, label_of, token_array
@@ -93,7 +94,7 @@ def validate_corpus_files(spark: SparkSession, warehouse: str, quarantine_dir: s
     return judged.drop("body")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def fold_label(labels: pd.Series) -> pd.Series:
     """NFC, then Unicode default lower-casing (applied to distinct labels only)."""
     return labels.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).lower())
