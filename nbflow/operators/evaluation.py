@@ -82,7 +82,7 @@ def macro_average(metrics: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
 def micro_average(counts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Precision, recall and F1 of the summed tp, fp and fn."""
-    sums = counts.groupBy(*by).agg(*[F.sum(c).alias(c) for c in ("tp", "fp", "fn")])
+    sums = counts.groupBy(*by).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("tp", "fp", "fn")])
     return class_metrics(sums.withColumn("label", F.lit(None).cast("string")), by).select(
         *by, "precision", "recall", "f1"
     )

@@ -33,8 +33,9 @@ from pyspark.sql import functions as F
 
 from nbflow.functions.text import doc_name_of, is_hidden_name
 
-_UNSIGNED_INT = r"^[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?(NaN|Infinity)$"
+# Whole-field patterns; \z (not $) so that a trailing CR never passes.
+_UNSIGNED_INT = r"^[0-9]+\z"
+_DECIMAL = r"^(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?(?:NaN|Infinity))\z"
 
 
 def read_stage_lines(spark: SparkSession, folder: str) -> DataFrame:
