@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nbflow.operators.model import NaiveBayesModel, _keys, candidate_terms, token_frequencies
+from nbflow.operators.model import NaiveBayesModel, _keys, candidate_terms, class_denominators, token_frequencies
 
 # Most candidate classes a model may have; each scored document gets one row
 # per candidate, and the class list is inlined into the query plan.
@@ -180,3 +180,47 @@ def scores_with_truth(scores: DataFrame) -> DataFrame:
         (-F.col("b.neg")).alias("log_score"),
         "true_score",
     )
+
+
+def explain(model: NaiveBayesModel, documents: DataFrame, k: int = 5) -> DataFrame:
+    """``(doc_id, rank, token, tf, contribution)``: per document, the k
+    distinct tokens with the largest tf * (ln p(w, winner) - ln p(w, runner-up)),
+    ties by token. Documents without tokens or without a runner-up give no rows.
+
+    The likelihoods of each token under the two classes come from two
+    equi-joins with the token counts on (class, token); unseen pairs fall
+    back to 1 / D_c."""
+    margin = prediction_margin(score_documents(model, documents)).where(F.col("runner_up").isNotNull())
+    tf = token_frequencies(documents, ("doc_id",)).where(F.col("token").isNotNull())
+    den = class_denominators(model.token_counts).select("label", F.ln("denominator").alias("log_den"))
+    logp = model.token_counts.select("label", "token", F.ln(F.col("n") + 1).alias("log_n1"))
+    pairs = tf.join(margin.select("doc_id", "predicted", "runner_up"), "doc_id")
+
+    def side(role: str) -> DataFrame:
+        return logp.withColumnRenamed("label", role).withColumnRenamed("log_n1", f"log_n1_{role}")
+
+    def den_of(role: str, name: str) -> DataFrame:
+        return F.broadcast(den.withColumnRenamed("label", role).withColumnRenamed("log_den", name))
+
+    joined = (
+        pairs.join(side("predicted"), ["predicted", "token"], "left")
+        .join(side("runner_up"), ["runner_up", "token"], "left")
+        .join(den_of("predicted", "d_p"), "predicted")
+        .join(den_of("runner_up", "d_r"), "runner_up")
+    )
+    contrib = joined.select(
+        "doc_id",
+        "token",
+        "tf",
+        (
+            F.col("tf")
+            * (
+                (F.coalesce("log_n1_predicted", F.lit(0.0)) - F.col("d_p"))
+                - (F.coalesce("log_n1_runner_up", F.lit(0.0)) - F.col("d_r"))
+            )
+        ).alias("contribution"),
+    )
+    w = Window.partitionBy("doc_id").orderBy(F.col("contribution").desc(), F.col("token").asc())
+    return contrib.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
+        "doc_id", "rank", "token", "tf", "contribution"
+    )

@@ -94,7 +94,9 @@ def informative_tokens(token_counts: DataFrame, k: int = 20) -> DataFrame:
             ).alias("weight"),
         )
     )
-    win = Window.partitionBy("label").orderBy(F.col("weight").desc(), F.col("token").asc())
+    # Mathematically equal weights can differ in the last bit; rank on a
+    # rounded weight so that such ties fall to the token order.
+    win = Window.partitionBy("label").orderBy(F.round("weight", 10).desc(), F.col("token").asc())
     return w.withColumn("rank", F.row_number().over(win)).where(F.col("rank") <= k).select(
         "label", "rank", "token", "weight"
     )

@@ -66,41 +66,8 @@ def misclassified_documents(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def explain_predictions(spark: SparkSession, warehouse: str, k: int = 5) -> DataFrame:
     """For each test document, the k tokens that pushed it most toward the
-    winning class over the runner-up: tf * (ln p(w, winner) - ln p(w, runner-up))."""
-    model = trained_model(spark, warehouse)
-    docs = test_documents(spark, warehouse)
-    margin = sc.prediction_margin(sc.score_documents(model, docs)).where(F.col("runner_up").isNotNull())
-    tf = nb.token_frequencies(docs, ("doc_id",)).where(F.col("token").isNotNull())
-    den = nb.class_denominators(model.token_counts).select("label", F.ln("denominator").alias("log_den"))
-    logp = model.token_counts.select("label", "token", F.ln(F.col("n") + 1).alias("log_n1"))
-    pairs = tf.join(margin.select("doc_id", "predicted", "runner_up"), "doc_id")
-
-    def side(role: str) -> DataFrame:
-        lp = logp.withColumnRenamed("label", role).withColumnRenamed("log_n1", f"log_n1_{role}")
-        return lp
-
-    joined = (
-        pairs.join(side("predicted"), ["predicted", "token"], "left")
-        .join(side("runner_up"), ["runner_up", "token"], "left")
-        .join(F.broadcast(den.withColumnRenamed("label", "predicted").withColumnRenamed("log_den", "d_p")), "predicted")
-        .join(F.broadcast(den.withColumnRenamed("label", "runner_up").withColumnRenamed("log_den", "d_r")), "runner_up")
-    )
-    contrib = joined.select(
-        "doc_id",
-        "token",
-        "tf",
-        (
-            F.col("tf")
-            * (
-                (F.coalesce("log_n1_predicted", F.lit(0.0)) - F.col("d_p"))
-                - (F.coalesce("log_n1_runner_up", F.lit(0.0)) - F.col("d_r"))
-            )
-        ).alias("contribution"),
-    )
-    w = Window.partitionBy("doc_id").orderBy(F.col("contribution").desc(), F.col("token").asc())
-    return contrib.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
-        "doc_id", "rank", "token", "tf", "contribution"
-    )
+    winning class over the runner-up."""
+    return sc.explain(trained_model(spark, warehouse), test_documents(spark, warehouse), k)
 
 
 def accuracy_by_length(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -181,7 +181,7 @@ weights AS (
          ln((o.n + 1) / d.denominator) - ln((o.m_w + 1) / (t.m_total + t.u_vocab)) AS weight
   FROM other o JOIN denominators d USING (label) JOIN other_totals t USING (label))""",
 ) + """SELECT label, rank, token, weight FROM (
-  SELECT label, CAST(row_number() OVER (PARTITION BY label ORDER BY weight DESC, token) AS INTEGER) AS rank, token, weight
+  SELECT label, CAST(row_number() OVER (PARTITION BY label ORDER BY round(weight, 10) DESC, token) AS INTEGER) AS rank, token, weight
   FROM weights) WHERE rank <= 20"""
 
 CLASS_TOKEN_OVERLAP_SQL = _with(
