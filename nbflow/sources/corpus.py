@@ -79,7 +79,9 @@ def corpus_documents(listing: DataFrame, *, keep: tuple[str, ...] = ()) -> DataF
     name = doc_name_of("path")
     readable = listing.where(F.col("body").isNotNull() & ~is_hidden_name(name))
     # Filters first, so the de-duplicating shuffle only carries documents.
-    unique = readable.select("file_id", "path", "body", *keep).dropDuplicates(["file_id"])
+    # Copies repeat the whole row, so a hash distinct over the kept columns
+    # equals one row per file_id, without sorting the bodies.
+    unique = readable.select("file_id", "path", "body", *keep).distinct()
     return unique.select(
         F.col("path").alias("doc_id"),
         "file_id",
