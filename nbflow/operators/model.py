@@ -90,6 +90,21 @@ def class_token_counts(documents: DataFrame, key: str | None = None) -> DataFram
     return occ.groupBy(*_keys(key), "label", "token").agg(F.count(F.lit(1)).alias("n"))
 
 
+def train_frequencies(tf: DataFrame, doc_cols: tuple[str, ...], key: str | None = None) -> NaiveBayesModel:
+    """Estimate a model from stored per-document token counts
+    (``token_frequencies`` output carrying ``label`` and ``doc_cols``)."""
+    ks = _keys(key)
+    labelled = tf.where(F.col("label").isNotNull())
+    docs = labelled.select(*ks, *doc_cols, "label").distinct()
+    class_counts = docs.groupBy(*ks, "label").agg(F.count(F.lit(1)).alias("n_docs"))
+    token_counts = (
+        labelled.where(F.col("token").isNotNull())
+        .groupBy(*ks, "label", "token")
+        .agg(F.sum("tf").cast("long").alias("n"))
+    )
+    return NaiveBayesModel(class_counts, token_counts, key)
+
+
 def train(documents: DataFrame, key: str | None = None) -> NaiveBayesModel:
     """Estimate a model from ``(label, text)`` documents."""
     return NaiveBayesModel(class_doc_counts(documents, key), class_token_counts(documents, key), key)

@@ -74,11 +74,23 @@ def score_documents(
     ``documents`` has a ``text`` column plus the ``carry`` columns (the first
     identifies the document) and, for a keyed model, the key column. Unknown
     tokens cost ln(1/D_c); a document without tokens scores its prior."""
+    cols = (*_keys(model.key), *carry)
+    return score_frequencies(model, token_frequencies(documents, cols), carry, candidates)
+
+
+def score_frequencies(
+    model: NaiveBayesModel,
+    tf: DataFrame,
+    carry: tuple[str, ...] = ("doc_id", "label"),
+    candidates: list | None = None,
+) -> DataFrame:
+    """Scores from per-document token counts, as ``token_frequencies``
+    returns them (``carry..., n_tokens, token, tf``; NULL token for a
+    document without tokens). Store that table once when it feeds several
+    steps, so the text is tokenised only once."""
     key = model.key
     ks = _keys(key)
     cols = (*ks, *carry)
-    tf = token_frequencies(documents, cols)
-
     weights = model.token_counts.join(
         candidate_terms(model).select(*ks, F.col("candidate").alias("label")), [*ks, "label"], "left_semi"
     ).select(*ks, F.col("label").alias("candidate"), "token", F.ln(F.col("n") + 1).alias("w"))
@@ -87,7 +99,6 @@ def score_documents(
     )
 
     terms = _terms_literal(model, candidate_list(model) if candidates is None else candidates)
-    # One row per document, from the same (reused) shuffle as the token counts.
     per_doc = tf.select(*cols, "n_tokens").distinct()
     cand = terms if key is None else F.element_at(terms, F.col(key).cast("string"))
     base = per_doc.select(*cols, "n_tokens", F.explode(cand).alias("c")).select(
@@ -131,6 +142,22 @@ def classify(
     return predict(score_documents(model, documents, carry, rows), carry, model.key)
 
 
+def classify_frequencies(
+    model: NaiveBayesModel,
+    tf: DataFrame,
+    carry: tuple[str, ...] = ("doc_id", "label"),
+    candidates: list | None = None,
+) -> DataFrame:
+    """``classify`` from stored per-document token counts."""
+    ks = _keys(model.key)
+    rows = candidate_list(model) if candidates is None else candidates
+    if not rows:
+        return tf.select(*ks, *carry).distinct().select(
+            *ks, *carry, F.lit(None).cast("string").alias("predicted"), F.lit(None).cast("double").alias("log_score")
+        )
+    return predict(score_frequencies(model, tf, carry, rows), carry, model.key)
+
+
 def ranked_candidates(scores: DataFrame, k: int, doc: str = "doc_id") -> DataFrame:
     """Candidates ranked per document (higher score first, ties to the
     smaller label), keeping ranks 1..k. Spark applies the rank limit before

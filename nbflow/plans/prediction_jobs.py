@@ -12,13 +12,18 @@ from nbflow.functions.text import path_segment
 from nbflow.operators import evaluation as ev
 from nbflow.operators import model as nb
 from nbflow.operators import scoring as sc
-from nbflow.plans.common import fresh_dir, stored_model, test_documents, trained_model, training_documents
+from nbflow.plans.common import fresh_dir, materialize, stored_model, test_documents, trained_model, training_documents
+
+
+def test_frequencies(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Per-document token counts of the test tree, tokenised once and stored."""
+    return materialize(nb.token_frequencies(test_documents(spark, warehouse)), fresh_dir(spark, "test_tokens"))
 
 
 def test_scores(spark: SparkSession, warehouse: str) -> DataFrame:
     """Log score of every test document against every candidate class."""
     model = trained_model(spark, warehouse)
-    return sc.score_documents(model, test_documents(spark, warehouse))
+    return sc.score_frequencies(model, test_frequencies(spark, warehouse))
 
 
 def score_documents(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -30,7 +35,7 @@ def classify_test_documents(spark: SparkSession, warehouse: str) -> DataFrame:
     """Best class and its score for every test document (ties to the
     smallest label)."""
     model = trained_model(spark, warehouse)
-    return sc.classify(model, test_documents(spark, warehouse))
+    return sc.classify_frequencies(model, test_frequencies(spark, warehouse))
 
 
 def confusion_counts(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -107,30 +112,29 @@ def train_predict_report(spark: SparkSession, warehouse: str) -> DataFrame:
 def kfold_cross_validation(spark: SparkSession, warehouse: str, folds: int = 5) -> DataFrame:
     """k-fold cross-validation on the training tree (fold = file_id mod k).
 
-    All k models come from one pass: counts are taken per fold, and the model
-    of fold f is the total minus fold f's own counts. The k scorings then run
-    as one keyed join."""
+    The training text is tokenised once into stored per-document token
+    counts. All k models come from one pass over them: counts are taken per
+    fold, and the model of fold f is the total minus fold f's own counts.
+    The k scorings then run as one keyed join over the same stored table."""
     docs = training_documents(spark, warehouse).withColumn("fold", F.pmod("file_id", F.lit(folds)).cast("int"))
-    doc_counts = nb.class_doc_counts(docs, key="fold")
-    tok_counts = nb.class_token_counts(docs, key="fold")
+    tf = materialize(nb.token_frequencies(docs, ("fold", "doc_id", "label")), fresh_dir(spark, "kfold_tokens"))
+    per_fold = nb.train_frequencies(tf, ("doc_id",), key="fold")
     fold_ids = F.array(*[F.lit(i) for i in range(folds)])
 
-    def leave_one_out(per_fold: DataFrame, keys: list[str], value: str) -> DataFrame:
+    def leave_one_out(counts: DataFrame, keys: list[str], value: str) -> DataFrame:
         # Each fold's counts go to the k-1 models that train on it.
-        spread = per_fold.select(
-            F.explode(F.array_remove(fold_ids, F.col("fold"))).alias("fold"), *keys, value
-        )
+        spread = counts.select(F.explode(F.array_remove(fold_ids, F.col("fold"))).alias("fold"), *keys, value)
         return spread.groupBy("fold", *keys).agg(F.sum(value).cast("long").alias(value))
 
     model = stored_model(
         nb.NaiveBayesModel(
-            leave_one_out(doc_counts, ["label"], "n_docs"),
-            leave_one_out(tok_counts, ["label", "token"], "n"),
+            leave_one_out(per_fold.class_counts, ["label"], "n_docs"),
+            leave_one_out(per_fold.token_counts, ["label", "token"], "n"),
             key="fold",
         ),
         fresh_dir(spark, "kfold_models"),
     )
-    pred = sc.classify(model, docs.select("fold", "doc_id", "label", "text"))
+    pred = sc.classify_frequencies(model, tf)
     return ev.classification_report(pred, by=("fold",))
 
 
