@@ -210,6 +210,11 @@ def scores_with_truth(scores: DataFrame) -> DataFrame:
 
 
 def explain(model: NaiveBayesModel, documents: DataFrame, k: int = 5) -> DataFrame:
+    """Explanations of the predictions for ``(doc_id, text)`` documents."""
+    return explain_frequencies(model, token_frequencies(documents, ("doc_id",)), k)
+
+
+def explain_frequencies(model: NaiveBayesModel, doc_tf: DataFrame, k: int = 5) -> DataFrame:
     """``(doc_id, rank, token, tf, contribution)``: per document, the k
     distinct tokens with the largest tf * (ln p(w, winner) - ln p(w, runner-up)),
     ties by token. Documents without tokens or without a runner-up give no rows.
@@ -217,8 +222,9 @@ def explain(model: NaiveBayesModel, documents: DataFrame, k: int = 5) -> DataFra
     The likelihoods of each token under the two classes come from two
     equi-joins with the token counts on (class, token); unseen pairs fall
     back to 1 / D_c."""
-    margin = prediction_margin(score_documents(model, documents)).where(F.col("runner_up").isNotNull())
-    tf = token_frequencies(documents, ("doc_id",)).where(F.col("token").isNotNull())
+    scores = score_frequencies(model, doc_tf.withColumn("label", F.lit(None).cast("string")))
+    margin = prediction_margin(scores).where(F.col("runner_up").isNotNull())
+    tf = doc_tf.where(F.col("token").isNotNull())
     den = class_denominators(model.token_counts).select("label", F.ln("denominator").alias("log_den"))
     logp = model.token_counts.select("label", "token", F.ln(F.col("n") + 1).alias("log_n1"))
     pairs = tf.join(margin.select("doc_id", "predicted", "runner_up"), "doc_id")

@@ -55,9 +55,9 @@ def count_class_lines_raw(spark: SparkSession, warehouse: str) -> DataFrame:
 def file_status(listing: DataFrame, split: str) -> DataFrame:
     """One status per distinct listed file, first that applies: hidden,
     unreadable, empty, invalid_utf8, no_tokens, ok."""
-    files = listing.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("n_listings"), F.first("path").alias("path"), F.first("body").alias("body")
-    )
+    # Copies repeat the whole row: grouping on it hashes the body instead of
+    # sorting it, and counts the listings of each file in the same pass.
+    files = listing.groupBy("file_id", "path", "body").agg(F.count(F.lit(1)).alias("n_listings"))
     text = F.make_valid_utf8(F.col("body").cast("string"))
     n_tok = F.size(token_array(F.when(F.startswith(text, F.lit("﻿")), F.substr(text, F.lit(2))).otherwise(text)))
     status = (

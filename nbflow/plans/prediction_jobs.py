@@ -72,7 +72,8 @@ def misclassified_documents(spark: SparkSession, warehouse: str) -> DataFrame:
 def explain_predictions(spark: SparkSession, warehouse: str, k: int = 5) -> DataFrame:
     """For each test document, the k tokens that pushed it most toward the
     winning class over the runner-up."""
-    return sc.explain(trained_model(spark, warehouse), test_documents(spark, warehouse), k)
+    tf = test_frequencies(spark, warehouse).drop("label")
+    return sc.explain_frequencies(trained_model(spark, warehouse), tf, k)
 
 
 def accuracy_by_length(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -184,8 +185,11 @@ def learning_curve(
         fresh_dir(spark, "curve_models"),
     )
     cut_ids = F.array(*[F.lit(i) for i in range(len(micros))])
-    tests = test_documents(spark, warehouse).select(F.explode(cut_ids).alias("cut"), "doc_id", "label", "text")
-    pred = sc.classify(model, tests)
+    # Tokenise the test tree once; each model scores the same stored counts.
+    tests = test_frequencies(spark, warehouse).select(
+        F.explode(cut_ids).alias("cut"), "doc_id", "label", "n_tokens", "token", "tf"
+    )
+    pred = sc.classify_frequencies(model, tests)
     n_train = model.class_counts.groupBy("cut").agg(F.sum("n_docs").cast("long").alias("n_train"))
     cut_ts = F.timestamp_micros(F.element_at(F.array(*[F.lit(m) for m in micros]), F.col("cut") + 1))
     acc = pred.groupBy("cut").agg(
