@@ -46,12 +46,14 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def training_documents(spark: SparkSession, warehouse: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    return corpus_documents(read_table(spark, warehouse, "train_files"), keep=keep)
+def training_documents(
+    spark: SparkSession, warehouse: str, keep: tuple[str, ...] = (), text: bool = True
+) -> DataFrame:
+    return corpus_documents(read_table(spark, warehouse, "train_files"), keep=keep, text=text)
 
 
-def test_documents(spark: SparkSession, warehouse: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    return corpus_documents(read_table(spark, warehouse, "test_files"), keep=keep)
+def test_documents(spark: SparkSession, warehouse: str, keep: tuple[str, ...] = (), text: bool = True) -> DataFrame:
+    return corpus_documents(read_table(spark, warehouse, "test_files"), keep=keep, text=text)
 
 
 def stored_model(model: NaiveBayesModel, path: str) -> NaiveBayesModel:

@@ -103,8 +103,8 @@ def fold_label(labels: pd.Series) -> pd.Series:
 def label_collision_audit(spark: SparkSession, warehouse: str) -> DataFrame:
     """Labels that differ only by case or Unicode form: the classifier keeps
     them apart, which usually splits one real class in two."""
-    tr = class_doc_counts(training_documents(spark, warehouse)).withColumnRenamed("n_docs", "n_train")
-    te = class_doc_counts(test_documents(spark, warehouse)).withColumnRenamed("n_docs", "n_test")
+    tr = class_doc_counts(training_documents(spark, warehouse, text=False)).withColumnRenamed("n_docs", "n_train")
+    te = class_doc_counts(test_documents(spark, warehouse, text=False)).withColumnRenamed("n_docs", "n_test")
     labels = tr.join(te, "label", "full").fillna(0, ["n_train", "n_test"])
     folded = labels.withColumn("folded", fold_label("label"))
     shared = folded.groupBy("folded").agg(F.count(F.lit(1)).alias("n_labels")).where(F.col("n_labels") > 1)
@@ -113,8 +113,8 @@ def label_collision_audit(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def corpus_class_balance(spark: SparkSession, warehouse: str) -> DataFrame:
     """Training and test documents per label, with each side's share."""
-    tr = class_doc_counts(training_documents(spark, warehouse)).withColumnRenamed("n_docs", "n_train")
-    te = class_doc_counts(test_documents(spark, warehouse)).withColumnRenamed("n_docs", "n_test")
+    tr = class_doc_counts(training_documents(spark, warehouse, text=False)).withColumnRenamed("n_docs", "n_train")
+    te = class_doc_counts(test_documents(spark, warehouse, text=False)).withColumnRenamed("n_docs", "n_test")
     both = tr.join(te, "label", "full").fillna(0, ["n_train", "n_test"])
     return both.select(
         "label",
@@ -131,7 +131,7 @@ def cumulative_class_counts_by_month(
     """Documents per label listed by the end of each month, from the label's
     first month to ``last_month``, with the label's share of all documents
     listed by then."""
-    docs = training_documents(spark, warehouse, keep=("listed_at",))
+    docs = training_documents(spark, warehouse, keep=("listed_at",), text=False)
     monthly = docs.groupBy("label", month_start_utc(F.col("listed_at")).alias("month")).agg(
         F.count(F.lit(1)).alias("n_new")
     )

@@ -78,7 +78,7 @@ def prediction_drift_by_day(spark: SparkSession, warehouse: str) -> DataFrame:
     pred = incoming_predictions(spark, warehouse).withColumn("day", utc_date(F.col("sent_at")))
     per = pred.groupBy("day", "predicted").agg(F.count(F.lit(1)).alias("n_docs"))
     per_day = pred.groupBy("day").agg(F.count(F.lit(1)).alias("n_day"))
-    priors = nb.class_priors(nb.class_doc_counts(training_documents(spark, warehouse))).select(
+    priors = nb.class_priors(nb.class_doc_counts(training_documents(spark, warehouse, text=False))).select(
         F.col("label").alias("predicted"), "prior"
     )
     out = per.join(per_day, "day").join(F.broadcast(priors), "predicted", "left")

@@ -21,7 +21,7 @@ INCREMENT_CUTOFF = "2026-07-01 00:00:00"
 
 def class_priors(spark: SparkSession, warehouse: str) -> DataFrame:
     """Share of training documents per label (empty documents included)."""
-    return nb.class_priors(nb.class_doc_counts(training_documents(spark, warehouse)))
+    return nb.class_priors(nb.class_doc_counts(training_documents(spark, warehouse, text=False)))
 
 
 def class_token_counts(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -157,8 +157,8 @@ def approx_top_tokens_per_class(spark: SparkSession, warehouse: str) -> DataFram
     return heavy_hitters(occ)
 
 
-def _new_documents(spark: SparkSession, warehouse: str, cutoff: str) -> DataFrame:
-    docs = training_documents(spark, warehouse, keep=("listed_at",))
+def _new_documents(spark: SparkSession, warehouse: str, cutoff: str, text: bool = True) -> DataFrame:
+    docs = training_documents(spark, warehouse, keep=("listed_at",), text=text)
     return docs.where(F.col("listed_at") >= F.to_timestamp(F.lit(cutoff)))
 
 
@@ -182,7 +182,7 @@ def update_class_counts_incrementally(
     """Add the documents of newly listed training files to a saved model's
     document counts, and store the merged counts as the new saved counts."""
     saved, _ = _saved_model(spark, warehouse)
-    merged = merge_counts(saved, nb.class_doc_counts(_new_documents(spark, warehouse, cutoff)), ["label"], "n_docs")
+    merged = merge_counts(saved, nb.class_doc_counts(_new_documents(spark, warehouse, cutoff, text=False)), ["label"], "n_docs")
     return materialize(merged, out_dir or fresh_dir(spark, "class_counts"))
 
 

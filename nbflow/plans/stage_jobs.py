@@ -49,7 +49,7 @@ def _write_or_reuse(spark: SparkSession, path: str, write, resume: bool) -> None
 
 def count_class_documents(spark: SparkSession, warehouse: str, output_dir: str | None = None) -> DataFrame:
     """Stage 1: training documents per label, saved as ``label⇥n_docs`` lines."""
-    counts = nb.class_doc_counts(training_documents(spark, warehouse))
+    counts = nb.class_doc_counts(training_documents(spark, warehouse, text=False))
     target = output_dir or fresh_dir(spark, "output1")
     sf.save_stage(sf.document_count_lines(counts), target)
     return read_document_counts(spark, target)

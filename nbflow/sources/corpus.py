@@ -66,7 +66,7 @@ def listed_paths(listing: DataFrame) -> DataFrame:
     )
 
 
-def corpus_documents(listing: DataFrame, *, keep: tuple[str, ...] = ()) -> DataFrame:
+def corpus_documents(listing: DataFrame, *, keep: tuple[str, ...] = (), text: bool = True) -> DataFrame:
     """One row per document of a listing.
 
     Documents are files whose name starts with neither '_' nor '.' and whose
@@ -74,13 +74,23 @@ def corpus_documents(listing: DataFrame, *, keep: tuple[str, ...] = ()) -> DataF
     ``doc_id`` (the full path, so equal class and name in two subtrees stay
     apart), ``file_id``, ``label`` (parent directory, exact), ``doc_name`` and
     ``text`` (UTF-8 with invalid bytes replaced and one BOM dropped), plus any
-    listing columns named in ``keep``.
+    listing columns named in ``keep``. With ``text=False`` the body is only
+    checked for NULL and never shuffled (enough for counting documents).
     """
     name = doc_name_of("path")
     readable = listing.where(F.col("body").isNotNull() & ~is_hidden_name(name))
     # Filters first, so the de-duplicating shuffle only carries documents.
     # Copies repeat the whole row, so a hash distinct over the kept columns
     # equals one row per file_id, without sorting the bodies.
+    if not text:
+        unique = readable.select("file_id", "path", *keep).distinct()
+        return unique.select(
+            F.col("path").alias("doc_id"),
+            "file_id",
+            label_of("path").alias("label"),
+            doc_name_of("path").alias("doc_name"),
+            *keep,
+        )
     unique = readable.select("file_id", "path", "body", *keep).distinct()
     return unique.select(
         F.col("path").alias("doc_id"),
