@@ -161,3 +161,15 @@ def quality_report(spark: SparkSession, warehouse: str) -> DataFrame:
     docs = read_table(spark, warehouse, "documents")
     features = materialize(text_features(docs), f"{fresh_dir(spark, 'quality')}/features")
     return judge(features).drop("lang")
+
+
+def filter_documents(documents: DataFrame, work: str | None = None) -> DataFrame:
+    """``documents`` without those that the rules reject, columns unchanged.
+
+    Rows that share a ``doc_id`` stay only if none of them is rejected; rows
+    without one are rejected."""
+    work = work or fresh_dir(documents.sparkSession, "quality")
+    rejected = judge(materialize(text_features(documents), f"{work}/features")).where(~F.col("kept"))
+    return documents.where(F.col("doc_id").isNotNull()).join(
+        rejected.select(F.col("doc_id").alias("_rejected")).distinct(), F.col("doc_id") == F.col("_rejected"), "left_anti"
+    )
