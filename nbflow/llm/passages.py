@@ -21,6 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+PASSAGE_SCHEMA = pa.schema(
+    [("anchor", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("copied", pa.bool_()), ("passage", pa.binary())]
+)
+
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_SYMBOLS = np.random.default_rng(7).integers(0, 1 << 64, 256, dtype=np.uint64)
@@ -160,10 +164,6 @@ def open_passages(documents: DataFrame, runs: DataFrame, cut: Callable[[bytes, l
         .agg(F.sort_array(F.collect_set(F.struct("start", "end", "anchor", "copied"))).alias("_runs"))
     )
     joined = documents.join(wanted, F.col("doc_id") == F.col("_doc")).select("_doc", "text", "_runs").distinct()
-    schema = pa.schema(
-        [("anchor", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("copied", pa.bool_()), ("passage", pa.binary())]
-    )
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
@@ -172,7 +172,7 @@ def open_passages(documents: DataFrame, runs: DataFrame, cut: Callable[[bytes, l
                 text = (batch.column(1)[i].as_py() or "").encode("utf-8", "replace")
                 own = pa.array(np.full(len(starts), batch.column(0)[i].as_py()), pa.int64())
                 passages = pa.array(cut(text, starts.to_pylist(), ends.to_pylist()), pa.binary())
-                yield pa.RecordBatch.from_arrays([anchors, own, starts, copied, passages], schema=schema)
+                yield pa.RecordBatch.from_arrays([anchors, own, starts, copied, passages], schema=PASSAGE_SCHEMA)
 
     return joined.mapInArrow(run, "anchor long, doc_id long, start long, copied boolean, passage binary")
 
@@ -194,7 +194,10 @@ def merged_spans(starts: np.ndarray, ends: np.ndarray, size: int) -> list[tuple[
     return [(a, min(b, size)) for a, b in zip(lows.tolist(), highs.tolist()) if a < size]
 
 
-def covered_spans(hits: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of what the windows at the sorted places ``hits`` cover."""
-    new = np.append(True, np.diff(hits) > window)
-    return hits[new], hits[np.append(new[1:], True)] + window
+def span_batch(doc_ids: np.ndarray, hits: np.ndarray, window: int) -> pa.RecordBatch:
+    """``doc_id, start, end`` of what the windows at ``hits`` cover, given the
+    document of each, with neighbours side by side."""
+    new = np.append(True, (doc_ids[1:] != doc_ids[:-1]) | (np.diff(hits) > window) | (np.diff(hits) < 0))[: len(hits)]
+    last = np.append(new[1:], True)[: len(hits)]
+    columns = (doc_ids[new], hits[new], hits[last] + window)
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "start", "end"])

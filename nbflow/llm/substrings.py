@@ -23,10 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nbflow.llm.passages import (
-    covered_spans,
+    PASSAGE_SCHEMA,
     merged_spans,
     open_passages,
     repeated_runs,
+    span_batch,
     spans_by_document,
     word_bounds,
     word_symbols,
@@ -100,10 +101,14 @@ class FmIndex:
     def matching_statistics(self, symbols: np.ndarray, ends: np.ndarray, most: int) -> np.ndarray:
         """For each place in ``ends``, the length, up to ``most``, of the
         longest match of ``symbols`` that ends there and occurs twice."""
+        # The last word alone; before it, the match grows to the left.
+        symbol = symbols[ends]
+        low, high = self.less[symbol], self.less[symbol + 1]
+        alive = np.flatnonzero((high - low >= 2) & (symbol > 0))
+        low, high = low[alive], high[alive]
         length = np.zeros(len(ends), np.int64)
-        alive = np.arange(len(ends))
-        low, high = np.zeros(len(ends), np.int64), np.full(len(ends), self.size)
-        for step in range(most):
+        length[alive] = 1
+        for step in range(1, most):
             alive_in = ends[alive] - step >= 0
             alive, low, high = alive[alive_in], low[alive_in], high[alive_in]
             symbol = symbols[ends[alive] - step]
@@ -117,9 +122,9 @@ class FmIndex:
         return length
 
 
-def repeated_windows(passages: list[bytes], asked: np.ndarray, window: int) -> list[np.ndarray]:
-    """For each passage, the starts of its windows that occur twice or more in
-    all of them. Passages not ``asked`` about are only indexed."""
+def repeated_windows(passages: list[bytes], asked: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Windows that occur twice or more in all passages, as passage number and
+    place in it. Passages not ``asked`` about are only indexed."""
     hashes = [word_symbols(p) for p in passages]
     sizes = np.array([len(h) for h in hashes])
     offsets = np.concatenate(([0], np.cumsum(sizes + 1)))
@@ -137,7 +142,7 @@ def repeated_windows(passages: list[bytes], asked: np.ndarray, window: int) -> l
     ]
     found = np.concatenate(hits)
     owner = np.searchsorted(offsets, found, side="right") - 1
-    return np.split(found - offsets[owner], np.searchsorted(found, offsets[1:-1]))
+    return owner, found - offsets[owner]
 
 
 def repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS, work: str | None = None) -> DataFrame:
@@ -152,19 +157,13 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS, work: str |
         return [text[lows[a] : highs[b - 1]] for a, b in zip(starts, ends)]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches), schema)
-        if not table.num_rows:
-            return
-        found = repeated_windows(table["passage"].to_pylist(), ~table["copied"].to_numpy(), window)
-        for doc_id, start, hits in zip(table["doc_id"].to_pylist(), table["start"].to_pylist(), found):
-            if len(hits):
-                lows, highs = covered_spans(hits + start, window)
-                own = np.full(len(lows), doc_id)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (own, lows, highs)], names=["doc_id", "start", "end"])
+        table = pa.Table.from_batches(list(batches), PASSAGE_SCHEMA)
+        if table.num_rows:
+            doc_ids, starts = table["doc_id"].to_numpy(), table["start"].to_numpy()
+            passage, hits = repeated_windows(table["passage"].to_pylist(), ~table["copied"].to_numpy(), window)
+            yield span_batch(doc_ids[passage], starts[passage] + hits, window)
 
     shards = open_passages(documents, runs, cut).repartition("anchor")
-    names = {"anchor": pa.int64(), "doc_id": pa.int64(), "start": pa.int64(), "copied": pa.bool_(), "passage": pa.binary()}
-    schema = pa.schema(list(names.items()))
     partial = shards.mapInArrow(search, "doc_id long, start long, end long")
     return runs.where("copied").select("doc_id", "start", "end").unionByName(partial)
 

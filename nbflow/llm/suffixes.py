@@ -27,11 +27,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nbflow.llm.passages import (
+    PASSAGE_SCHEMA,
     byte_symbols,
-    covered_spans,
     merged_spans,
     open_passages,
     repeated_runs,
+    span_batch,
     spans_by_document,
 )
 from nbflow.plans.common import fresh_dir, materialize
@@ -89,10 +90,8 @@ class SuffixQueue:
 
 def _key(text: np.ndarray, places: np.ndarray) -> np.ndarray:
     """The eight bytes at each place as one big-endian number."""
-    key = np.zeros(len(places), np.uint64)
-    for k in range(8):
-        key = key << np.uint64(8) | text[places + k]
-    return key
+    every_place = np.ndarray(len(text) - 7, ">u8", text, strides=(1,))
+    return every_place[places].astype(np.uint64)
 
 
 def _sorted_seeds(text: np.ndarray, seeds: np.ndarray, depth: int) -> np.ndarray:
@@ -169,16 +168,17 @@ def _equal(text: np.ndarray, a: np.ndarray, b: np.ndarray, size: int) -> np.ndar
     return out
 
 
-def later_windows(passages: list[bytes], places: list[tuple], window: int, block: int = QUEUE_BLOCK) -> list[np.ndarray]:
-    """For each passage, the starts of its windows that also start earlier.
+def later_windows(
+    passages: list[bytes], doc_ids: np.ndarray, starts: np.ndarray, window: int, block: int = QUEUE_BLOCK
+) -> tuple[np.ndarray, np.ndarray]:
+    """Windows that also start earlier, as passage number and place in it.
 
-    ``places`` holds the (doc_id, start) of each passage in its document."""
+    ``doc_ids`` and ``starts`` tell where each passage stands."""
     sizes = np.array([len(p) for p in passages])
     offsets = np.concatenate(([0], np.cumsum(sizes + 1)))
     text = np.frombuffer(b"\0".join(passages) + bytes(window + 9), np.uint8)
     owner = np.repeat(np.arange(len(passages)), sizes + 1)
-    doc_rank = np.unique([p[0] for p in places], return_inverse=True)[1]
-    shift = np.array([p[1] for p in places]) - offsets[:-1]
+    shift = starts - offsets[:-1]
     later, held = [], np.empty(0, np.int64)
 
     def settle(run: np.ndarray) -> None:
@@ -189,7 +189,7 @@ def later_windows(passages: list[bytes], places: list[tuple], window: int, block
         groups = np.cumsum(new)
         many = ~(new & np.append(new[1:], True))
         run, groups = run[many], groups[many]
-        rank = np.lexsort((run + shift[owner[run]], doc_rank[owner[run]], groups))
+        rank = np.lexsort((run + shift[owner[run]], doc_ids[owner[run]], groups))
         run, groups = run[rank], groups[rank]
         later.append(run[np.append(False, groups[1:] == groups[:-1])] if len(run) else run)
 
@@ -205,7 +205,7 @@ def later_windows(passages: list[bytes], places: list[tuple], window: int, block
                 held = held[tail[-1] + 1 :]
     settle(held)
     found = np.sort(np.concatenate(later)) if later else np.empty(0, np.int64)
-    return np.split(found - offsets[owner[found]], np.searchsorted(found, offsets[1:-1])) if len(passages) else []
+    return owner[found], found - offsets[owner[found]]
 
 
 def repeated_spans(documents: DataFrame, window: int = WINDOW_BYTES, work: str | None = None) -> DataFrame:
@@ -220,14 +220,11 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW_BYTES, work: str |
         return [text[a:b] for a, b in zip(starts, ends)]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [r for b in batches for r in zip(*(b.column(k).to_pylist() for k in (1, 2, 4)))]
-        if rows:
-            found = later_windows([r[2] for r in rows], [r[:2] for r in rows], window)
-            for (doc_id, start, _), hits in zip(rows, found):
-                if len(hits):
-                    lows, highs = covered_spans(hits + start, window)
-                    own = np.full(len(lows), doc_id)
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in (own, lows, highs)], names=["doc_id", "start", "end"])
+        table = pa.Table.from_batches(list(batches), PASSAGE_SCHEMA)
+        if table.num_rows:
+            doc_ids, starts = table["doc_id"].to_numpy(), table["start"].to_numpy()
+            passage, hits = later_windows(table["passage"].to_pylist(), doc_ids, starts, window)
+            yield span_batch(doc_ids[passage], starts[passage] + hits, window)
 
     shards = open_passages(documents, runs, cut).repartition("anchor")
     partial = shards.mapInArrow(search, "doc_id long, start long, end long")
