@@ -41,7 +41,7 @@ ALPHA = 0.5
 _SPACE = "▁"
 _WORD = re.compile(f"{_SPACE}+[^{_SPACE}]*")
 # Lattices a worker remembers, and words that it walks through together.
-_REMEMBERED = 200_000
+_REMEMBERED = 400_000
 _BLOCK_WORDS = 200_000
 # Draws before a word's remaining segmentations are listed, and how many may be.
 _ATTEMPTS = 20
@@ -162,8 +162,10 @@ class Lattices:
         # ways to the end of the word, and their number.
         goal = np.where(length == left[start], len(characters), start + length)
         mass, ways = np.zeros(len(characters) + 1), np.ones(len(characters) + 1)
-        order = np.argsort(left[start], kind="stable")
-        cuts = np.searchsorted(left[start][order], np.arange(1, left.max(initial=0) + 2))
+        # Small integers sort fast.
+        level = left[start].astype(np.min_scalar_type(int(left.max(initial=0))))
+        order = np.argsort(level, kind="stable")
+        cuts = np.concatenate(([0], np.cumsum(np.bincount(level)[1:])))
         for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
             edges = order[a:b]
             node, through = start[edges], weight[edges] + mass[goal[edges]]
