@@ -9,8 +9,7 @@ ln(0 + 1) = 0, it equals the sparse form
 
 where L_d counts all token occurrences of d, known or not. Only seen
 (token, class) pairs are joined; the per-class base term is added once per
-document. The class list is small and its size is checked before it is
-inlined into the plan as a literal array, so no cartesian product is planned.
+document, from an array of all classes, so no cartesian product is planned.
 """
 
 from __future__ import annotations
@@ -20,54 +19,23 @@ from pyspark.sql import functions as F
 
 from nbflow.operators.model import NaiveBayesModel, _keys, candidate_terms, class_denominators, token_frequencies
 
-# Most candidate classes a model may have; each scored document gets one row
-# per candidate, and the class list is inlined into the query plan.
-MAX_CANDIDATES = 50_000
-
-
-_TERM_TYPE = "struct<candidate:string,log_prior:double,log_denominator:double>"
-
-
-def candidate_list(model: NaiveBayesModel) -> list:
-    """Collect the candidate terms, refusing more than ``MAX_CANDIDATES``."""
-    rows = candidate_terms(model).limit(MAX_CANDIDATES + 1).collect()
-    if len(rows) > MAX_CANDIDATES:
-        raise ValueError(
-            f"model has more than {MAX_CANDIDATES} candidate classes; "
-            "scoring emits one row per document and class, split the label space first"
-        )
-    return rows
-
-
-def _terms_literal(model: NaiveBayesModel, rows: list) -> Column:
-    """The candidate list as a literal array, or for a keyed model a map from
-    the key (as a string) to its array."""
-
-    def entry(r) -> Column:
-        return F.struct(
-            F.lit(r["candidate"]).alias("candidate"),
-            F.lit(float(r["log_prior"])).cast("double").alias("log_prior"),
-            F.lit(float(r["log_denominator"])).cast("double").alias("log_denominator"),
-        )
 
+def _terms(model: NaiveBayesModel) -> Column:
+    """All candidate terms as one array, or for a keyed model a map from the
+    key (as a string) to its array: a scalar subquery, so the class list stays
+    on the executors and documents need no join to meet it."""
+    terms = candidate_terms(model)
+    entry = F.struct("candidate", "log_prior", "log_denominator")
     if model.key is None:
-        return F.array(*[entry(r) for r in rows]) if rows else F.array().cast(f"array<{_TERM_TYPE}>")
-    by_key: dict = {}
-    for r in rows:
-        by_key.setdefault(str(r[model.key]), []).append(entry(r))
-    if not by_key:
-        return F.lit(None).cast(f"map<string,array<{_TERM_TYPE}>>")
-    pairs = []
-    for k, entries in by_key.items():
-        pairs += [F.lit(k), F.array(*entries)]
-    return F.create_map(*pairs)
+        return terms.agg(F.collect_list(entry)).scalar()
+    by_key = terms.groupBy(F.col(model.key).cast("string").alias("k")).agg(F.collect_list(entry).alias("terms"))
+    return by_key.agg(F.map_from_entries(F.collect_list(F.struct("k", "terms")))).scalar()
 
 
 def score_documents(
     model: NaiveBayesModel,
     documents: DataFrame,
     carry: tuple[str, ...] = ("doc_id", "label"),
-    candidates: list | None = None,
 ) -> DataFrame:
     """``(carry..., candidate, log_score)`` for every document and candidate.
 
@@ -75,19 +43,24 @@ def score_documents(
     identifies the document) and, for a keyed model, the key column. Unknown
     tokens cost ln(1/D_c); a document without tokens scores its prior."""
     cols = (*_keys(model.key), *carry)
-    return score_frequencies(model, token_frequencies(documents, cols), carry, candidates)
+    return score_frequencies(model, token_frequencies(documents, cols), carry)
 
 
 def score_frequencies(
     model: NaiveBayesModel,
     tf: DataFrame,
     carry: tuple[str, ...] = ("doc_id", "label"),
-    candidates: list | None = None,
 ) -> DataFrame:
     """Scores from per-document token counts, as ``token_frequencies``
     returns them (``carry..., n_tokens, token, tf``; NULL token for a
     document without tokens). Store that table once when it feeds several
     steps, so the text is tokenised only once."""
+    return _score(model, tf, carry).where(F.col("candidate").isNotNull())
+
+
+def _score(model: NaiveBayesModel, tf: DataFrame, carry: tuple[str, ...]) -> DataFrame:
+    """Scores, with one row without a candidate for each document whose model
+    has none."""
     key = model.key
     ks = _keys(key)
     cols = (*ks, *carry)
@@ -98,10 +71,9 @@ def score_frequencies(
         *cols, "candidate", (F.col("tf") * F.col("w")).alias("part")
     )
 
-    terms = _terms_literal(model, candidate_list(model) if candidates is None else candidates)
-    per_doc = tf.select(*cols, "n_tokens").distinct()
-    cand = terms if key is None else F.element_at(terms, F.col(key).cast("string"))
-    base = per_doc.select(*cols, "n_tokens", F.explode(cand).alias("c")).select(
+    per_doc = tf.select(*cols, "n_tokens").distinct().withColumn("_terms", _terms(model))
+    cand = F.col("_terms") if key is None else F.try_element_at("_terms", F.col(key).cast("string"))
+    base = per_doc.select(*cols, "n_tokens", F.explode_outer(cand).alias("c")).select(
         *cols,
         F.col("c.candidate").alias("candidate"),
         (F.col("c.log_prior") - F.col("n_tokens") * F.col("c.log_denominator")).alias("part"),
@@ -123,39 +95,20 @@ def predict(scores: DataFrame, carry: tuple[str, ...] = ("doc_id", "label"), key
 
 
 def classify(
-    model: NaiveBayesModel,
-    documents: DataFrame,
-    carry: tuple[str, ...] = ("doc_id", "label"),
-    candidates: list | None = None,
+    model: NaiveBayesModel, documents: DataFrame, carry: tuple[str, ...] = ("doc_id", "label")
 ) -> DataFrame:
     """``(carry..., predicted, log_score)`` for every document.
 
     Every document gets a row; the prediction is NULL only when its model
-    has no candidate class at all. ``candidates`` may pass a list already
-    collected with ``candidate_list`` (a stream reuses it every batch)."""
-    ks = _keys(model.key)
-    rows = candidate_list(model) if candidates is None else candidates
-    if not rows:
-        return documents.select(
-            *ks, *carry, F.lit(None).cast("string").alias("predicted"), F.lit(None).cast("double").alias("log_score")
-        )
-    return predict(score_documents(model, documents, carry, rows), carry, model.key)
+    has no candidate class at all."""
+    return classify_frequencies(model, token_frequencies(documents, (*_keys(model.key), *carry)), carry)
 
 
 def classify_frequencies(
-    model: NaiveBayesModel,
-    tf: DataFrame,
-    carry: tuple[str, ...] = ("doc_id", "label"),
-    candidates: list | None = None,
+    model: NaiveBayesModel, tf: DataFrame, carry: tuple[str, ...] = ("doc_id", "label")
 ) -> DataFrame:
     """``classify`` from stored per-document token counts."""
-    ks = _keys(model.key)
-    rows = candidate_list(model) if candidates is None else candidates
-    if not rows:
-        return tf.select(*ks, *carry).distinct().select(
-            *ks, *carry, F.lit(None).cast("string").alias("predicted"), F.lit(None).cast("double").alias("log_score")
-        )
-    return predict(score_frequencies(model, tf, carry, rows), carry, model.key)
+    return predict(_score(model, tf, carry), carry, model.key)
 
 
 def ranked_candidates(scores: DataFrame, k: int, doc: str = "doc_id") -> DataFrame:
@@ -233,7 +186,7 @@ def explain_frequencies(model: NaiveBayesModel, doc_tf: DataFrame, k: int = 5) -
         return logp.withColumnRenamed("label", role).withColumnRenamed("log_n1", f"log_n1_{role}")
 
     def den_of(role: str, name: str) -> DataFrame:
-        return F.broadcast(den.withColumnRenamed("label", role).withColumnRenamed("log_den", name))
+        return den.withColumnRenamed("label", role).withColumnRenamed("log_den", name)
 
     joined = (
         pairs.join(side("predicted"), ["predicted", "token"], "left")

@@ -1,65 +1,26 @@
-"""Bounded-memory summaries of token streams.
-
-``heavy_hitters`` finds, per label, the tokens whose share of the label's
-occurrences is at least ``support``. Each task counts its own rows exactly
-(a partition has a bounded size) and keeps only its ``capacity`` most
-frequent tokens per label. A token dropped by a task has a count no higher
-than the task's (capacity+1)-th largest, which is at most the task's
-occurrences / (capacity + 1); summed over tasks, each estimate is low by at
-most (label occurrences) / (capacity + 1). Only ``capacity`` rows per label
-and task are shuffled.
-"""
+"""Frequent tokens in one pass and bounded memory."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _partition_top(capacity: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        totals: pd.Series | None = None
-        for pdf in batches:
-            c = pdf.groupby(["label", "token"], sort=False).size()
-            counts = c if counts is None else counts.add(c, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        counts = counts.astype("int64")
-        totals = counts.groupby(level=0).sum()
-        top = (
-            counts.rename("n")
-            .reset_index()
-            .sort_values(["label", "n"], ascending=[True, False], kind="stable")
-            .groupby("label", sort=False)
-            .head(capacity)
-        )
-        top["label_total"] = 0
-        # One extra row per label carries the task's total occurrences.
-        tot = totals.rename("label_total").reset_index()
-        tot["token"] = None
-        tot["n"] = 0
-        yield pd.concat([top, tot[["label", "token", "n", "label_total"]]], ignore_index=True)
-
-    return run
-
-
-def heavy_hitters(occurrences: DataFrame, support: float = 0.0075, capacity: int = 2000) -> DataFrame:
+def heavy_hitters(occurrences: DataFrame, support: float = 0.0075, tracked: int = 20_000) -> DataFrame:
     """``(label, token, approx_n)`` for tokens whose estimated share of the
     label's occurrences is at least ``support``.
 
-    With capacity c, estimates are low by at most total / (c + 1); the
-    default keeps every token of share >= 1% and none below 0.5%, with
-    approx_n within 0.05% of the label total."""
-    partial = occurrences.select("label", "token").mapInPandas(
-        _partition_top(capacity), "label string, token string, n long, label_total long"
+    Spark's frequent-items sketch follows ``tracked`` tokens per label; its
+    error is a few occurrences in ``tracked``."""
+    most = 2 * math.ceil(1 / support)
+    found = occurrences.groupBy("label").agg(
+        F.expr(f"approx_top_k(token, {most}, {max(tracked, most)})").alias("top"),
+        F.count(F.lit(1)).alias("total"),
     )
-    merged = partial.groupBy("label", "token").agg(F.sum("n").alias("n"), F.sum("label_total").alias("t"))
-    totals = merged.where(F.col("token").isNull()).select("label", F.col("t").alias("label_total"))
-    est = merged.where(F.col("token").isNotNull()).join(totals, "label")
-    return est.where(F.col("n") >= F.lit(support) * F.col("label_total")).select(
-        "label", "token", F.col("n").cast("double").alias("approx_n")
+    return (
+        found.select("label", "total", F.explode("top").alias("t"))
+        .where(F.col("t.count") >= F.lit(support) * F.col("total"))
+        .select("label", F.col("t.item").alias("token"), F.col("t.count").cast("double").alias("approx_n"))
     )

@@ -138,8 +138,8 @@ def cumulative_class_counts_by_month(
     end = F.to_date(F.lit(last_month))
     first = monthly.groupBy("label").agg(F.min("month").alias("first_month"))
     grid = first.select(
-        "label", F.explode(F.sequence("first_month", end, F.expr("interval 1 month"))).alias("month")
-    )
+        "label", F.explode(F.sequence("first_month", F.greatest("first_month", end), F.expr("interval 1 month"))).alias("month")
+    ).where(F.col("month") <= end)
     filled = grid.join(monthly, ["label", "month"], "left").fillna(0, ["n_new"])
     # Per-label running sums: each window partition is one label's months.
     per_label = filled.withColumn(

@@ -81,7 +81,7 @@ def prediction_drift_by_day(spark: SparkSession, warehouse: str) -> DataFrame:
     priors = nb.class_priors(nb.class_doc_counts(training_documents(spark, warehouse, text=False))).select(
         F.col("label").alias("predicted"), "prior"
     )
-    out = per.join(per_day, "day").join(F.broadcast(priors), "predicted", "left")
+    out = per.join(per_day, "day").join(priors, "predicted", "left")
     return out.select(
         "day",
         "predicted",
@@ -110,10 +110,3 @@ def stream_oov_rate_by_day(spark: SparkSession, warehouse: str) -> DataFrame:
         F.sum("n_unknown").cast("long").alias("n_unknown"),
     )
     return daily.withColumn("rate", F.try_divide(F.col("n_unknown").cast("double"), F.col("n_tokens").cast("double")))
-
-
-def dedupe_incoming_batch(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Batch form of the feed's upsert table (current version per doc_id)."""
-    return current_versions(read_table(spark, warehouse, "incoming_docs"))
-
-

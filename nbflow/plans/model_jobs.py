@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from nbflow.functions.text import path_segment
 from nbflow.operators import model as nb
 from nbflow.operators.sketches import heavy_hitters
-from nbflow.plans.common import fresh_dir, materialize, trained_model, training_documents
+from nbflow.plans.common import fresh_dir, training_documents
+from nbflow.plans.stage_jobs import read_document_counts, read_token_counts, save_model
+from nbflow.sources import stage_files as sf
 from nbflow.sources.incoming import current_versions
 from nbflow.sources.stage_lines import saved_model_tables
 from nbflow.sources.tables import read_table
@@ -84,7 +86,7 @@ def informative_tokens(token_counts: DataFrame, k: int = 20) -> DataFrame:
     )
     w = (
         token_counts.join(per_token.select("token", "n_all"), "token")
-        .join(F.broadcast(per_label), "label")
+        .join(per_label, "label")
         .select(
             "label",
             "token",
@@ -123,14 +125,12 @@ def vocabulary_overlap(token_counts: DataFrame) -> DataFrame:
     )
     shared = pairs.groupBy("label_a", "label_b").agg(F.sum("n_tokens").alias("shared"))
     vocab = nb.class_denominators(token_counts).select("label", "vocab_size")
-    labels = sorted(r["label"] for r in vocab.select("label").collect())
-    all_pairs = token_counts.sparkSession.createDataFrame(
-        [(x, y) for i, x in enumerate(labels) for y in labels[i + 1 :]], "label_a string, label_b string"
-    )
+    every = vocab.select(F.col("label").alias("label_a")).withColumn("every", vocab.agg(F.collect_set("label")).scalar())
+    all_pairs = every.select("label_a", F.explode("every").alias("label_b")).where(F.col("label_a") < F.col("label_b"))
     va = vocab.select(F.col("label").alias("label_a"), F.col("vocab_size").alias("va"))
     vb = vocab.select(F.col("label").alias("label_b"), F.col("vocab_size").alias("vb"))
     out = all_pairs.join(shared, ["label_a", "label_b"], "left").fillna(0, ["shared"])
-    out = out.join(F.broadcast(va), "label_a").join(F.broadcast(vb), "label_b")
+    out = out.join(va, "label_a").join(vb, "label_b")
     return out.select(
         "label_a",
         "label_b",
@@ -158,8 +158,10 @@ def approx_top_tokens_per_class(spark: SparkSession, warehouse: str) -> DataFram
 
 
 def _new_documents(spark: SparkSession, warehouse: str, cutoff: str, text: bool = True) -> DataFrame:
+    """Training documents listed at or after the cutoff, a time in UTC."""
+    since = dt.datetime.fromisoformat(cutoff).replace(tzinfo=dt.timezone.utc)
     docs = training_documents(spark, warehouse, keep=("listed_at",), text=text)
-    return docs.where(F.col("listed_at") >= F.to_timestamp(F.lit(cutoff)))
+    return docs.where(F.unix_micros("listed_at") >= int(since.timestamp() * 1_000_000))
 
 
 def _saved_model(spark: SparkSession, warehouse: str) -> tuple[DataFrame, DataFrame]:
@@ -183,7 +185,9 @@ def update_class_counts_incrementally(
     document counts, and store the merged counts as the new saved counts."""
     saved, _ = _saved_model(spark, warehouse)
     merged = merge_counts(saved, nb.class_doc_counts(_new_documents(spark, warehouse, cutoff, text=False)), ["label"], "n_docs")
-    return materialize(merged, out_dir or fresh_dir(spark, "class_counts"))
+    target = out_dir or fresh_dir(spark, "class_counts")
+    sf.save_stage(sf.document_count_lines(merged), target)
+    return read_document_counts(spark, target)
 
 
 def update_token_counts_incrementally(
@@ -195,23 +199,30 @@ def update_token_counts_incrementally(
     _, saved = _saved_model(spark, warehouse)
     delta = nb.class_token_counts(_new_documents(spark, warehouse, cutoff))
     target = out_dir or fresh_dir(spark, "token_counts")
-    merged = materialize(merge_counts(saved, delta, ["label", "token"], "n"), f"{target}/counts")
+    sf.save_stage(sf.token_count_lines(merge_counts(saved, delta, ["label", "token"], "n")), f"{target}/counts")
     spark.createDataFrame(
         [(cutoff, dt.datetime.now(dt.timezone.utc).isoformat())], "cutoff string, merged_at string"
     ).write.mode("overwrite").json(f"{target}/cutoff")
-    return merged
+    return read_token_counts(spark, f"{target}/counts")
 
 
 def remove_documents_from_model(
     spark: SparkSession, warehouse: str, subtree: str = "2025a", out_dir: str | None = None
 ) -> DataFrame:
-    """Retract the documents of one training subtree from the token counts,
-    as if they had never been trained on; pairs reaching 0 disappear."""
+    """Retract the documents of one training subtree from the model, as if they
+    had never been trained on, and return its token counts. Both count tables
+    are saved anew; labels and pairs that reach 0 disappear."""
+    is_gone = path_segment("doc_id", 4) == subtree
+    counted = training_documents(spark, warehouse, text=False)
+    lost = nb.class_doc_counts(counted.where(is_gone)).withColumn("n_docs", -F.col("n_docs"))
+    classes = merge_counts(nb.class_doc_counts(counted), lost, ["label"], "n_docs").where(F.col("n_docs") > 0)
     docs = training_documents(spark, warehouse)
     full = nb.class_token_counts(docs)
-    gone = nb.class_token_counts(docs.where(path_segment("doc_id", 4) == subtree)).withColumn("n", -F.col("n"))
+    gone = nb.class_token_counts(docs.where(is_gone)).withColumn("n", -F.col("n"))
     rest = merge_counts(full, gone, ["label", "token"], "n").where(F.col("n") > 0)
-    return materialize(rest, out_dir or fresh_dir(spark, "token_counts"))
+    target = (out_dir or fresh_dir(spark, "reduced_model")).rstrip("/")
+    save_model(classes, rest, target)
+    return read_token_counts(spark, f"{target}/output2")
 
 
 def fold_feedback_into_model(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -221,8 +232,3 @@ def fold_feedback_into_model(spark: SparkSession, warehouse: str) -> DataFrame:
     known = current_versions(read_table(spark, warehouse, "incoming_docs")).where(F.col("known_label").isNotNull())
     extra = nb.class_token_counts(known.select(F.col("known_label").alias("label"), "text"))
     return merge_counts(trained, extra, ["label", "token"], "n")
-
-
-def trained_count_tables(spark: SparkSession, warehouse: str) -> nb.NaiveBayesModel:
-    """The trained model, stored once under the work folder."""
-    return trained_model(spark, warehouse)

@@ -105,11 +105,6 @@ def class_report_by_subtree(spark: SparkSession, warehouse: str) -> DataFrame:
     return ev.classification_report(pred, by=("subtree",))
 
 
-def train_predict_report(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Per-class, macro and micro report of the test predictions."""
-    return ev.classification_report(classify_test_documents(spark, warehouse))
-
-
 def kfold_cross_validation(spark: SparkSession, warehouse: str, folds: int = 5) -> DataFrame:
     """k-fold cross-validation on the training tree (fold = file_id mod k).
 

@@ -114,7 +114,7 @@ def compare_prediction_runs(spark: SparkSession, warehouse: str) -> DataFrame:
     ).where(F.col("run_b").isNotNull())
     a = docs.select(F.col("run").alias("run_a"), "label", "doc_name", F.col("predicted").alias("pa"))
     b = docs.select(F.col("run").alias("run_b"), "label", "doc_name", F.col("predicted").alias("pb"))
-    common = a.join(F.broadcast(pairs), "run_a").join(b, ["run_b", "label", "doc_name"])
+    common = a.join(pairs, "run_a").join(b, ["run_b", "label", "doc_name"])
     agg = common.groupBy("run_a", "run_b").agg(
         F.count(F.lit(1)).alias("n_common"),
         F.sum((F.col("pa") != F.col("pb")).cast("long")).alias("n_changed"),

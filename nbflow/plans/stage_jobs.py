@@ -28,7 +28,7 @@ from nbflow.sources import stage_files as sf
 from nbflow.sources.corpus import corpus_documents
 from nbflow.sources.stage_lines import saved_model_tables
 from nbflow.sources.tables import read_table
-from nbflow.plans.common import fresh_dir, test_documents, training_documents
+from nbflow.plans.common import fresh_dir, stored_model, test_documents, training_documents
 
 STAGES = ("output1", "output2", "output3", "output4", "report")
 
@@ -47,6 +47,10 @@ def _write_or_reuse(spark: SparkSession, path: str, write, resume: bool) -> None
     write(path)
 
 
+def _write_rows(rows: DataFrame, path: str) -> None:
+    sf.replace_folder(rows.sparkSession, path, rows.write.parquet)
+
+
 def count_class_documents(spark: SparkSession, warehouse: str, output_dir: str | None = None) -> DataFrame:
     """Stage 1: training documents per label, saved as ``label⇥n_docs`` lines."""
     counts = nb.class_doc_counts(training_documents(spark, warehouse, text=False))
@@ -68,24 +72,41 @@ def prepare_test_documents(spark: SparkSession, warehouse: str, output_dir: str
     the full rows as Parquet (``rows``) and the original line format (``lines``)."""
     prepared = prepared_documents(test_documents(spark, warehouse))
     target = output_dir or fresh_dir(spark, "output3")
-    prepared.write.mode("overwrite").parquet(f"{target}/rows")
+    _write_rows(prepared, f"{target}/rows")
     stored = spark.read.parquet(f"{target}/rows")
     sf.save_stage(sf.prepared_document_lines(stored), f"{target}/lines")
     return stored
 
 
+def _read_counts(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+    """Fields of tab-separated lines, the last a count; others fail the read."""
+    fields, count = F.split("value", "\t", -1), F.try_element_at(F.split("value", "\t", -1), F.lit(-1))
+    good = (F.size(fields) == len(names)) & count.rlike(r"^[0-9]+\z")
+    checked = F.when(good, fields).otherwise(F.raise_error(F.concat(F.lit("malformed line: "), "value")))
+    lines = spark.read.text(path, lineSep="\n").select(checked.alias("f"))
+    texts = [F.col("f")[i].alias(name) for i, name in enumerate(names[:-1])]
+    return lines.select(*texts, F.col("f")[len(names) - 1].cast("long").alias(names[-1]))
+
+
 def read_document_counts(spark: SparkSession, path: str) -> DataFrame:
     """Typed rows of a document-count folder; a malformed line fails the read."""
-    return spark.read.schema("label string, n_docs long").options(sep="\t", quote="", escape="", mode="FAILFAST").csv(path)
+    return _read_counts(spark, path, ["label", "n_docs"])
 
 
 def read_token_counts(spark: SparkSession, path: str) -> DataFrame:
     """Typed rows of a token-count folder; a malformed line fails the read."""
-    return (
-        spark.read.schema("label string, token string, n long")
-        .options(sep="\t", quote="", escape="", mode="FAILFAST")
-        .csv(path)
-    )
+    return _read_counts(spark, path, ["label", "token", "n"])
+
+
+def save_model(class_counts: DataFrame, token_counts: DataFrame, path: str) -> None:
+    """Write a model's ``output1`` and ``output2`` under ``path``. Both replace
+    an earlier model at once, so readers never see half of each."""
+
+    def write(folder: str) -> None:
+        sf.document_count_lines(class_counts).select("line").write.text(f"{folder}/output1")
+        sf.token_count_lines(token_counts).select("line").write.text(f"{folder}/output2")
+
+    sf.replace_folder(class_counts.sparkSession, path, write)
 
 
 def write_stage_tsv(spark: SparkSession, warehouse: str, output_dir: str | None = None) -> DataFrame:
@@ -112,6 +133,7 @@ def run_stages(
     Later stages read what earlier ones stored, never the in-memory plans,
     so a stage is computed once and a reused stage behaves exactly like a
     freshly written one. Any failing stage fails the run."""
+    counted_docs = corpus_documents(train_listing, text=False)
     train_docs = corpus_documents(train_listing)
     test_docs = corpus_documents(test_listing)
     out = {s: f"{run_dir.rstrip('/')}/{s}" for s in STAGES}
@@ -119,7 +141,7 @@ def run_stages(
     _write_or_reuse(
         spark,
         out["output1"],
-        lambda p: sf.save_stage(sf.document_count_lines(nb.class_doc_counts(train_docs)), p, sorted_output),
+        lambda p: sf.save_stage(sf.document_count_lines(nb.class_doc_counts(counted_docs)), p, sorted_output),
         resume,
     )
     _write_or_reuse(
@@ -131,7 +153,7 @@ def run_stages(
     _write_or_reuse(
         spark,
         out["output3"],
-        lambda p: prepared_documents(test_docs).write.mode("overwrite").parquet(p),
+        lambda p: _write_rows(prepared_documents(test_docs), p),
         resume,
     )
     model = nb.NaiveBayesModel(read_document_counts(spark, out["output1"]), read_token_counts(spark, out["output2"]))
@@ -139,14 +161,14 @@ def run_stages(
     _write_or_reuse(
         spark,
         out["output4"],
-        lambda p: sc.classify(model, prepared, ("doc_id", "label", "doc_name")).write.mode("overwrite").parquet(p),
+        lambda p: _write_rows(sc.classify(model, prepared, ("doc_id", "label", "doc_name")), p),
         resume,
     )
     predictions = spark.read.parquet(out["output4"])
     _write_or_reuse(
         spark,
         out["report"],
-        lambda p: ev.classification_report(predictions).write.mode("overwrite").parquet(p),
+        lambda p: _write_rows(ev.classification_report(predictions), p),
         resume,
     )
     return spark.read.parquet(out["report"])
@@ -177,9 +199,10 @@ def legacy_stage_files(spark: SparkSession, warehouse: str, run_dir: str | None
     key as a single reducer would, for the original readers. Returns the
     lines written, tagged with their stage."""
     target = (run_dir or fresh_dir(spark, "legacy_run")).rstrip("/")
+    counted_docs = training_documents(spark, warehouse, text=False)
     train_docs = training_documents(spark, warehouse)
     test_docs = test_documents(spark, warehouse)
-    sf.save_stage(sf.document_count_lines(nb.class_doc_counts(train_docs)), f"{target}/output1", True)
+    sf.save_stage(sf.document_count_lines(nb.class_doc_counts(counted_docs)), f"{target}/output1", True)
     sf.save_stage(sf.token_count_lines(nb.class_token_counts(train_docs)), f"{target}/output2", True)
     prepared = prepared_documents(test_docs)
     sf.save_stage(sf.prepared_document_lines(prepared), f"{target}/output3", True)
@@ -205,7 +228,7 @@ def retrain_and_promote_model(spark: SparkSession, warehouse: str, model_dir: st
     )
     test_docs = test_documents(spark, warehouse)
     train_docs = training_documents(spark, warehouse)
-    fresh = nb.train(train_docs)
+    fresh = stored_model(nb.train(train_docs), fresh_dir(spark, "candidate_model"))
 
     def micro_f1(model: nb.NaiveBayesModel) -> float:
         row = ev.micro_average(ev.confusion_counts(sc.classify(model, test_docs))).first()
@@ -215,9 +238,7 @@ def retrain_and_promote_model(spark: SparkSession, warehouse: str, model_dir: st
     candidate = micro_f1(fresh)
     promoted = (candidate > current) or (current != current and candidate == candidate)
     if promoted:
-        target = (model_dir or fresh_dir(spark, "promoted_model")).rstrip("/")
-        sf.save_stage(sf.document_count_lines(fresh.class_counts), f"{target}/output1")
-        sf.save_stage(sf.token_count_lines(fresh.token_counts), f"{target}/output2")
+        save_model(fresh.class_counts, fresh.token_counts, model_dir or fresh_dir(spark, "promoted_model"))
     return spark.createDataFrame(
         [(current, candidate, promoted)], "current_micro_f1 double, candidate_micro_f1 double, promoted boolean"
     )

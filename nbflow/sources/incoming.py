@@ -26,10 +26,12 @@ incoming_schema = T.StructType(
 )
 
 
-def _split_location(path: str) -> tuple[str, str | None]:
+def _split_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """A single Parquet file is streamed as its folder filtered to its name."""
     path = path.rstrip("/")
-    if path.endswith(".parquet"):
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.exists(place) and store.getFileStatus(place).isFile():
         folder, _, name = path.rpartition("/")
         return folder, name
     return path, None
@@ -42,7 +44,7 @@ def read_incoming(spark: SparkSession, path: str) -> DataFrame:
 
 def read_incoming_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the feed as a stream of Parquet files arriving in ``path``."""
-    folder, name = _split_location(path)
+    folder, name = _split_location(spark, path)
     reader = spark.readStream.schema(incoming_schema)
     if name is not None:
         reader = reader.option("pathGlobFilter", name)

@@ -14,6 +14,9 @@ marker.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,12 +85,29 @@ def prediction_lines(predictions: DataFrame) -> DataFrame:
     )
 
 
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Put what ``write(folder)`` writes at ``path``.
+
+    The new folder is written beside the target and takes its place only once
+    it is complete, so a failed write leaves an earlier folder as it was. That
+    one is kept beside the new one, as ``_replaced-...``, for the owner to delete."""
+    path = path.rstrip("/")
+    parent, _, name = path.rpartition("/")
+    run = uuid.uuid4().hex[:12]
+    fresh, old = f"{parent}/_writing-{run}-{name}", f"{parent}/_replaced-{run}-{name}"
+    write(fresh)
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    store = jpath(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    moves = [(path, old)] if store.exists(jpath(path)) else []
+    for a, b in [*moves, (fresh, path)]:
+        if not store.rename(jpath(a), jpath(b)):
+            raise OSError(f"cannot move {a} to {b}")
+
+
 def save_stage(lines: DataFrame, path: str, sorted_output: bool = False) -> None:
-    """Write stage lines (with their ``_k`` sort key) to ``path``."""
-    if sorted_output:
-        lines.orderBy("_k").select("line").write.mode("overwrite").text(path)
-    else:
-        lines.select("line").write.mode("overwrite").text(path)
+    """Write stage lines (with their ``_k`` sort key) to ``path``, replacing it."""
+    ordered = lines.orderBy("_k") if sorted_output else lines
+    replace_folder(lines.sparkSession, path, ordered.select("line").write.text)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

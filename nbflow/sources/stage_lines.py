@@ -41,7 +41,7 @@ _DECIMAL = r"^(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?
 def read_stage_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file under ``folder`` as a line table.
 
-    Hidden files are listed too (the status functions skip them). Line order
+    Spark leaves out files whose name starts with '.' or '_'. Line order
     within a file is recovered from the scan order, one file per task."""
     raw = (
         spark.read.option("recursiveFileLookup", "true")
@@ -135,10 +135,11 @@ def saved_model_line_status(class_lines: DataFrame, token_lines: DataFrame) -> D
 
 def saved_model_tables(class_lines: DataFrame, token_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The saved model's ``(label, n_docs)`` and ``(label, token, n)`` tables,
-    from its ``ok`` lines only."""
+    from its ``ok`` lines only. Lines that write one count differently, such as
+    3 and 03, give one row."""
     status = saved_model_line_status(class_lines, token_lines).where(F.col("status") == "ok")
-    class_counts = status.where(F.col("kind") == "class").select("label", F.col("n").alias("n_docs"))
-    token_counts = status.where(F.col("kind") == "token").select("label", "token", "n")
+    class_counts = status.where(F.col("kind") == "class").select("label", F.col("n").alias("n_docs")).distinct()
+    token_counts = status.where(F.col("kind") == "token").select("label", "token", "n").distinct()
     return class_counts, token_counts
 
 

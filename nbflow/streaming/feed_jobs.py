@@ -67,13 +67,12 @@ def classify_incoming_stream_job(
     trigger_once: bool = True,
 ):
     """Keep one up-to-date prediction per document: every batch scores the
-    documents whose current version changed and upserts their predictions."""
+    documents delivered in it and upserts the predictions of their current versions."""
     table = ChangelogTable(table_path, ("doc_id",))
-    candidates = sc.candidate_list(model)
     updates = _current_version_updates(read_incoming_stream(spark, feed_path))
 
     def score_batch(batch: DataFrame, epoch_id: int) -> None:
-        pred = sc.classify(model, batch.select("doc_id", "sent_at", "text"), ("doc_id", "sent_at"), candidates)
+        pred = sc.classify(model, batch.select("doc_id", "sent_at", "text"), ("doc_id", "sent_at"))
         table.write_batch(pred.select("doc_id", "sent_at", "predicted", "log_score"), epoch_id)
 
     writer = updates.writeStream.outputMode("update").foreachBatch(score_batch)
@@ -103,7 +102,6 @@ def hourly_class_volume_job(
 
     With ``drain`` (input known to be complete), windows still open when the
     input ends are closed from the classified rows as well."""
-    candidates = sc.candidate_list(model)
     classified_dir = f"{work_dir}/classified"
     feed = read_incoming_stream(spark, feed_path)
     on_time = feed.where(
@@ -112,7 +110,7 @@ def hourly_class_volume_job(
 
     def classify_batch(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.withColumn("row_id", F.monotonically_increasing_id())
-        pred = sc.classify(model, batch.select("row_id", "doc_id", "sent_at", "text"), ("row_id", "doc_id", "sent_at"), candidates)
+        pred = sc.classify(model, batch.select("row_id", "doc_id", "sent_at", "text"), ("row_id", "doc_id", "sent_at"))
         pred.select("doc_id", "sent_at", "predicted").write.mode("overwrite").parquet(f"{classified_dir}/epoch={epoch_id}")
 
     _run(on_time.writeStream.foreachBatch(classify_batch), f"{work_dir}/checkpoint_classify")
@@ -149,14 +147,14 @@ def hourly_class_volume_job(
 
 
 def distinct_docs_per_day_job(
-    spark: SparkSession, feed_path: str, table_path: str, checkpoint: str, rsd: float = 0.005
+    spark: SparkSession, feed_path: str, table_path: str, checkpoint: str, log2_registers: int = 16
 ):
-    """Rows and an HLL++ estimate of distinct documents per UTC day of
+    """Rows and a HyperLogLog estimate of distinct documents per UTC day of
     arrival; state per day is the sketch, evicted a day after the day ends."""
     table = ChangelogTable(table_path, ("day",))
     feed = read_incoming_stream(spark, feed_path).withWatermark("received_at", "1 day")
     daily = feed.groupBy(F.window("received_at", "1 day")).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct("doc_id", rsd).cast("double").alias("approx_docs")
+        F.count(F.lit(1)).alias("n_rows"), F.hll_sketch_estimate(F.hll_sketch_agg("doc_id", F.lit(log2_registers))).cast("double").alias("approx_docs")
     ).select(utc_date(F.col("window.start")).alias("day"), "n_rows", "approx_docs")
     writer = daily.writeStream.outputMode("update").foreachBatch(table.write_batch)
     return _run(writer, checkpoint), table

@@ -14,6 +14,7 @@ from nbflow.operators import scoring as sc
 from nbflow.operators.sketches import heavy_hitters
 from nbflow.plans import corpus_jobs, model_jobs, prediction_jobs, saved_jobs, stage_jobs
 from nbflow.plans.common import training_documents
+from nbflow.sources import stage_files
 from nbflow.sources.stage_lines import load_predictions
 from nbflow.sources.tables import read_table
 from nbflow.streaming import feed_jobs
@@ -44,19 +45,16 @@ def test_heavy_hitters_bounds(spark, sf):
     totals = {}
     for (label, _), n in exact.items():
         totals[label] = totals.get(label, 0) + n
-    # A small capacity over many tasks makes the per-task pruning drop
-    # tokens; estimates then stay within total / (capacity + 1) below exact.
-    cap = 50
+    # Few tracked tokens over many tasks make the sketch drop tokens.
+    tracked = 1000
     occ = nb.token_occurrences(docs, ("label",)).repartition(16)
-    got = {(r.label, r.token): r.approx_n for r in heavy_hitters(occ, support=0.0, capacity=cap).collect()}
+    got = {(r.label, r.token): r.approx_n for r in heavy_hitters(occ, support=0.01, tracked=tracked).collect()}
     for key, a in got.items():
-        assert exact[key] - totals[key[0]] / (cap + 1) <= a <= exact[key]
-    for key, n in exact.items():
-        if n > totals[key[0]] / (cap + 1):
-            assert key in got, key
+        assert abs(a - exact[key]) <= 4 * totals[key[0]] / tracked
     full = {(r.label, r.token): r.approx_n for r in model_jobs.approx_top_tokens_per_class(spark, sf).collect()}
     for key, a in full.items():
         assert abs(a - exact[key]) <= 0.001 * totals[key[0]]
+        assert exact[key] / totals[key[0]] >= 0.005
     assert all(k in full for k, n in exact.items() if n / totals[k[0]] >= 0.01)
 
 
@@ -210,3 +208,63 @@ def test_retrain_and_promote_compares_micro_f1(spark, sf, scratch):
     assert row.candidate_micro_f1 == pytest.approx(micro)
     assert row.promoted == (row.candidate_micro_f1 > row.current_micro_f1 or math.isnan(row.current_micro_f1))
     assert os.path.exists(os.path.join(target, "output2", "_SUCCESS")) == row.promoted
+
+
+@pytest.mark.parametrize(
+    "job", ["dedupe_incoming_docs", "classify_incoming_stream", "hourly_class_volume_stream", "approx_distinct_docs_per_day"]
+)
+def test_streams_read_a_table_of_several_files(spark, data_dir, scratch, job):
+    tables = os.path.join(data_dir, "sf0.001")
+    for name in ("train_files", "incoming_docs"):
+        read_table(spark, tables, name).repartition(3).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    run = getattr(feed_jobs, job)
+    assert sorted(map(repr, run(spark, scratch).collect())) == sorted(map(repr, run(spark, tables).collect()))
+
+
+def test_distinct_docs_are_exact_below_a_thousand(spark, scratch):
+    rows = spark.range(999).selectExpr(
+        "id AS doc_id", "timestamp'2026-01-05 10:00:00' + make_dt_interval(id % 3) AS received_at"
+    )
+    feed = rows.selectExpr("doc_id", "received_at AS sent_at", "received_at", "'' AS channel", "'' AS text", "'' AS known_label")
+    one_day = feed.withColumn("received_at", F.lit("2026-01-05 10:00:00").cast("timestamp"))
+    one_day.unionByName(one_day).write.parquet(os.path.join(scratch, "incoming_docs.parquet"))
+    row = feed_jobs.approx_distinct_docs_per_day(spark, scratch).first()
+    assert (row.n_rows, row.approx_docs) == (1998, 999.0)
+
+
+def test_failed_export_keeps_the_earlier_one(spark, scratch):
+    folder = os.path.join(scratch, "export")
+    good = spark.createDataFrame([("a", "x", 1)], "label string, token string, n long")
+    stage_files.save_stage(stage_files.token_count_lines(good), folder)
+    bad = spark.createDataFrame([("a\tb", "x", 1)], "label string, token string, n long")
+    with pytest.raises(Exception, match="tab or line break"):
+        stage_files.save_stage(stage_files.token_count_lines(bad), folder)
+    assert [tuple(r) for r in stage_jobs.read_token_counts(spark, folder).collect()] == [("a", "x", 1)]
+
+
+def test_odd_tokens_survive_a_saved_model(spark, scratch):
+    tokens = ["\0nul", '"quoted"', "back\\slash", "#", "é"]
+    counts = spark.createDataFrame([("a", t, 2) for t in tokens], "label string, token string, n long")
+    classes = spark.createDataFrame([("a", 1)], "label string, n_docs long")
+    stage_jobs.save_model(classes, counts, os.path.join(scratch, "model"))
+    read = stage_jobs.read_token_counts(spark, os.path.join(scratch, "model", "output2"))
+    assert sorted(r.token for r in read.collect()) == sorted(tokens)
+    model = nb.NaiveBayesModel(stage_jobs.read_document_counts(spark, os.path.join(scratch, "model", "output1")), read)
+    doc = spark.createDataFrame([("d", "a", "# é")], "doc_id string, label string, text string")
+    assert sc.classify(model, doc).first().predicted == "a"
+
+
+def test_updated_counts_do_not_depend_on_the_time_zone(spark, sf):
+    totals = set()
+    for zone in ("America/Los_Angeles", "Asia/Tokyo", "UTC"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        totals.add(model_jobs.update_class_counts_incrementally(spark, sf).agg(F.sum("n_docs")).first()[0])
+    assert len(totals) == 1
+
+
+def test_documents_without_a_model_stay(spark):
+    doc = "doc_id string, label string, text string, fold int"
+    train = spark.createDataFrame([("d1", "a", "x", 0)], doc)
+    test = spark.createDataFrame([("t1", "a", "x", 0), ("t2", "a", "x", 1)], doc)
+    got = {r.doc_id: r.predicted for r in sc.classify(nb.train(train, key="fold"), test).collect()}
+    assert got == {"t1": "a", "t2": None}
