@@ -41,7 +41,7 @@ ALPHA = 0.5
 _SPACE = "▁"
 _WORD = re.compile(f"{_SPACE}+[^{_SPACE}]*")
 # Lattices a worker remembers, and words that it walks through together.
-_REMEMBERED = 400_000
+_REMEMBERED = 250_000
 _BLOCK_WORDS = 200_000
 # Draws before a word's remaining segmentations are listed, and how many may be.
 _ATTEMPTS = 20
