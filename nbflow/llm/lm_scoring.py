@@ -5,122 +5,163 @@ on the whole corpus. A document's score is its cross-entropy under the target
 model minus that under the background model, per word (Moore and Lewis, 2010):
 the lower, the more it reads like the target.
 
-Both are bigram models over one vocabulary. Words and word pairs are hashed to
-a fixed number of slots, so the vocabulary covers every word of the corpus and
-the models stay equally large however much they have read; tasks can hold
-them. Background counts are scaled to the target's size, so smoothing weighs
-alike in both. One occurrence is taken off every count. A document is thus not
-scored by words that nobody else uses.
+Both are bigram models over one vocabulary, every word of the corpus. Their
+counts grow with the corpus, so no task holds a whole model. Documents are
+dealt to blocks and n-grams to shards, both of bounded size. A block sends each
+of its different n-grams once to the shard that owns it, however often it
+occurs; the shard adds up the counts of all blocks and sends back the totals,
+in the order in which the block asked.
+
+Background counts are scaled to the target's size, so smoothing weighs alike in
+both. One occurrence is taken off every count. A document is thus not scored by
+words that nobody else uses.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nbflow.llm.passages import word_symbols
+from nbflow.plans.common import fresh_dir, materialize
 from nbflow.sources.tables import read_table
 
-# Slots for words, and as many for pairs: 16 bytes each in every task.
-SLOTS = 1 << 20
+# Text in a block, on average; a shard then owns about as many n-grams.
+BLOCK_BYTES = 8 << 20
 # Weight of the word frequencies beside the observed pairs.
 SMOOTHING = 20.0
 
+_COUNTS = "block long, shard long, target array<long>, background array<long>, vocabulary long, target_words long, background_words long"
+
+
+class _Block:
+    """Words and pairs of neighbouring words of some texts, as 64-bit hashes:
+    even for words, odd for pairs."""
+
+    def __init__(self, texts: pa.ChunkedArray) -> None:
+        found = [word_symbols((t.as_py() or "").encode("utf-8", "replace")) for t in texts]
+        self.sizes = np.array([len(w) for w in found], np.int64)
+        words = np.concatenate([np.empty(0, np.uint64), *found]) & ~np.uint64(1)
+        self.text = np.repeat(np.arange(len(found)), self.sizes)
+        # Places of words that follow another one in their text.
+        self.later = np.flatnonzero(self.text[1:] == self.text[:-1]) + 1
+        pairs = (words[self.later - 1] * np.uint64(0x9E3779B97F4A7C15) + words[self.later]) * np.uint64(0xD6E8FEB86659FD93)
+        pairs = (pairs ^ (pairs >> np.uint64(32))) | np.uint64(1)
+        self.grams, index = np.unique(np.concatenate((words, pairs)), return_inverse=True)
+        self.words, self.pairs = index[: len(words)], index[len(words) :]
+
+    def counts(self, chosen: np.ndarray) -> np.ndarray:
+        """Occurrences of each n-gram in the chosen texts."""
+        of_word = chosen[self.text]
+        index = np.concatenate((self.words[of_word], self.pairs[of_word[self.later]]))
+        return np.bincount(index, minlength=len(self.grams))
+
+
+def _lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)).astype(np.int32)), pa.array(values))
+
+
+def _values(lists: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.int64), *(c.flatten().to_numpy(zero_copy_only=False) for c in lists.chunks)])
+
+
+def ngram_totals(dealt: DataFrame, shards: int) -> DataFrame:
+    """Corpus-wide counts of the n-grams of each block, by shard.
+
+    ``dealt`` has ``block, text, is_target``. ``target`` and ``background``
+    follow the order of the block's n-grams. The first row of a shard also
+    tells how many words the shard owns, and their occurrences."""
+
+    def ask(key: tuple, table: pa.Table) -> pa.Table:
+        block = _Block(table["text"])
+        kind = np.array([-1 if t is None else int(t) for t in table["is_target"].to_pylist()])
+        shard = ((block.grams >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+        starts = np.flatnonzero(np.append(True, shard[1:] != shard[:-1])[: len(shard)])
+        return pa.table({
+            "block": pa.array(np.full(len(starts), key[0].as_py())),
+            "shard": pa.array(shard[starts]),
+            "grams": _lists(block.grams.view(np.int64), starts),
+            "target": _lists(block.counts(kind == 1), starts),
+            "background": _lists(block.counts(kind >= 0), starts),
+        })
+
+    def add_up(key: tuple, table: pa.Table) -> pa.Table:
+        grams, index = np.unique(_values(table["grams"]), return_inverse=True)
+        sizes = np.concatenate([np.diff(c.offsets.to_numpy()) for c in table["grams"].chunks])
+        starts = np.cumsum(sizes) - sizes
+        columns, is_word = {"block": table["block"], "shard": table["shard"]}, grams & 1 == 0
+        first = np.arange(len(sizes)) == 0
+        totals = {"vocabulary": is_word.sum() * first}
+        for name in ("target", "background"):
+            total = np.zeros(len(grams), np.int64)
+            np.add.at(total, index, _values(table[name]))
+            columns[name] = _lists(total[index], starts)
+            totals[f"{name}_words"] = np.maximum(total[is_word] - 1, 0).sum() * first
+        return pa.table(columns | {name: pa.array(v, pa.int64()) for name, v in totals.items()})
+
+    asked = dealt.groupBy("block").applyInArrow(
+        ask, "block long, shard long, grams array<long>, target array<long>, background array<long>"
+    )
+    return asked.groupBy("shard").applyInArrow(add_up, _COUNTS)
+
+
+def _log_likelihood(block: _Block, counts: np.ndarray, n_words: float, vocabulary: int, smoothing: float) -> np.ndarray:
+    """Log probability of every word of a block, given the word before it."""
+    # One more for every word and for unknown ones, so that nothing is impossible.
+    p = (counts[block.words] + 1) / (n_words + vocabulary + 1)
+    before = counts[block.words[block.later - 1]]
+    # Counts are lowered, so a pair may outnumber its first word.
+    pair = np.minimum(counts[block.pairs], before)
+    p[block.later] = (pair + smoothing * p[block.later]) / (before + smoothing)
+    return np.log(p)
+
+
+def score_documents(
+    documents: DataFrame, smoothing: float = SMOOTHING, block_bytes: int = BLOCK_BYTES, work: str | None = None
+) -> DataFrame:
+    """``(doc_id, n_words, target_entropy, background_entropy, difference)``
+    for every row of ``documents`` (``doc_id, text, is_target``).
+
+    The target model learns from rows whose ``is_target`` is true, the
+    background model from these and those where it is false; rows where it is
+    NULL are only scored. The entropies are NULL for a text without words."""
+    work = work or fresh_dir(documents.sparkSession, "lm-scoring")
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = size // block_bytes + 1
+    dealt = documents.select(
+        "doc_id", "text", "is_target", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("long").alias("block")
+    )
+    totals = materialize(ngram_totals(dealt, parts), f"{work}/totals")
+    sums = totals.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("vocabulary", "target_words", "background_words")])
+    vocabulary, target_words, background_words = sums.first()
+    scale = target_words / background_words if target_words and background_words else 1.0
+
+    def score(texts: pa.Table, known: pa.Table) -> pa.Table:
+        block = _Block(texts["text"])
+        known = known.sort_by("shard")
+        entropies = []
+        for name, n_words, weight in (("target", target_words, 1.0), ("background", background_words, scale)):
+            counts = np.maximum(_values(known[name]) - 1, 0) * weight
+            log_p = _log_likelihood(block, counts, n_words * weight, vocabulary, smoothing)
+            total = np.bincount(block.text, -log_p, minlength=len(block.sizes))
+            entropies.append(total / np.maximum(block.sizes, 1))
+        empty = block.sizes == 0
+        target, background = entropies
+        columns = [pa.array(x, mask=empty) for x in (target, background, target - background)]
+        names = ["doc_id", "n_words", "target_entropy", "background_entropy", "difference"]
+        return pa.table([texts["doc_id"], pa.array(block.sizes), *columns], names=names)
 
-def _slots(text: str | None, slots: int) -> tuple[np.ndarray, np.ndarray]:
-    """Slots of the words of a text, and of its pairs of neighbouring words."""
-    words = word_symbols((text or "").encode("utf-8", "replace"))
-    pairs = (words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:]) * np.uint64(0xD6E8FEB86659FD93)
-    return (words % np.uint64(slots)).astype(np.int64), slots + ((pairs >> np.uint64(20)) % np.uint64(slots)).astype(np.int64)
-
-
-def ngram_counts(documents: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """``(slot, target, background)``: occurrences of each slot's words or
-    pairs in documents with ``is_target``, and in all documents."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 2 * slots), np.int64)
-        for batch in batches:
-            for text, is_target in zip(batch.column(0), batch.column(1).to_pylist()):
-                found = np.concatenate(_slots(text.as_py(), slots))
-                np.add.at(counts[1], found, 1)
-                if is_target:
-                    np.add.at(counts[0], found, 1)
-        used = np.flatnonzero(counts[1])
-        for part in np.array_split(used, len(used) // 100_000 + 1):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(part), *(pa.array(c[part]) for c in counts)], names=["slot", "target", "background"]
-            )
-
-    partial = documents.select("text", "is_target").mapInArrow(run, "slot long, target long, background long")
-    return partial.groupBy("slot").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
-
-
-class LanguageModel:
-    """A bigram model over hashed slots."""
-
-    def __init__(self, counts: np.ndarray, smoothing: float) -> None:
-        words = len(counts) // 2
-        self.smoothing = smoothing
-        self.counts = counts.astype(np.float32)
-        # One more in every slot, so that nothing is impossible.
-        self.share = ((counts[:words] + 1) / (counts[:words].sum() + words)).astype(np.float32)
-
-    def entropy(self, words: np.ndarray, pairs: np.ndarray) -> float:
-        """Mean negative log probability per word."""
-        p = self.share[words].astype(float)
-        seen = self.counts[words[:-1]]
-        # Slots are shared and counts lowered, so pairs may outnumber their first word.
-        p[1:] = (np.minimum(self.counts[pairs], seen) + self.smoothing * p[1:]) / (seen + self.smoothing)
-        return float(-np.log(p).mean())
-
-
-def train_models(documents: DataFrame, slots: int = SLOTS, smoothing: float = SMOOTHING) -> tuple[LanguageModel, LanguageModel]:
-    """The target and the background model of ``documents`` (``text,
-    is_target``). The driver receives at most two rows a slot."""
-    table = ngram_counts(documents, slots).toArrow()
-    counts = np.zeros((2, 2 * slots))
-    for k, name in enumerate(("target", "background")):
-        counts[k, table["slot"].to_numpy()] = table[name].to_numpy()
-    sizes = counts[:, :slots].sum(axis=1)
-    counts = np.maximum(counts - 1, 0)
-    if sizes.all():
-        counts[1] *= sizes[0] / sizes[1]
-    return LanguageModel(counts[0], smoothing), LanguageModel(counts[1], smoothing)
-
-
-def score_documents(documents: DataFrame, models: tuple[LanguageModel, LanguageModel]) -> DataFrame:
-    """``(doc_id, n_words, target_entropy, background_entropy, difference)``;
-    the last three are NULL for a text without words."""
-    spark = documents.sparkSession
-    held = spark.sparkContext.broadcast(models)
-    slots = len(models[0].share)
     kind = documents.schema["doc_id"].dataType.simpleString()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target, background = held.value
-        for batch in batches:
-            rows = []
-            for text in batch.column(1):
-                words, pairs = _slots(text.as_py(), slots)
-                if len(words):
-                    a, b = target.entropy(words, pairs), background.entropy(words, pairs)
-                    rows.append((len(words), a, b, a - b))
-                else:
-                    rows.append((0, None, None, None))
-            kinds = [pa.int64(), *[pa.float64()] * 3]
-            columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)] if rows else [pa.array([], k) for k in kinds]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *columns],
-                names=["doc_id", "n_words", "target_entropy", "background_entropy", "difference"],
-            )
-
-    schema = f"doc_id {kind}, n_words long, target_entropy double, background_entropy double, difference double"
-    return documents.select("doc_id", "text").mapInArrow(run, schema)
+    return (
+        dealt.select("block", "doc_id", "text")
+        .groupBy("block")
+        .cogroup(totals.select("block", "shard", "target", "background").groupBy("block"))
+        .applyInArrow(
+            score, f"doc_id {kind}, n_words long, target_entropy double, background_entropy double, difference double"
+        )
+    )
 
 
 def target_similarity(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -128,5 +169,4 @@ def target_similarity(spark: SparkSession, warehouse: str) -> DataFrame:
     documents = read_table(spark, warehouse, "documents").select("doc_id", "text")
     good = read_table(spark, warehouse, "labels").where(F.col("quality") == 1).select("doc_id").distinct()
     marked = documents.join(good.withColumn("good", F.lit(True)), "doc_id", "left")
-    models = train_models(marked.select("text", F.col("good").isNotNull().alias("is_target")))
-    return score_documents(documents, models)
+    return score_documents(marked.select("doc_id", "text", F.col("good").isNotNull().alias("is_target")))

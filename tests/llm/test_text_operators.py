@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import random
 import re
 import sys
 from collections import Counter
@@ -137,18 +138,46 @@ def test_mix_meets_targets(spark, scratch):
 
 
 def test_language_models_tell_held_out_texts_apart(spark):
-    import random
-
     rng = random.Random(1)
     kinds = [[f"{c}{i}" for i in range(40)] for c in "ab"]
-    rows = [(i, " ".join(rng.choices(kinds[i % 2] + ["and", "or"], k=60)), i % 2 == 0) for i in range(400)]
+    texts = [" ".join(rng.choices(kinds[i % 2] + ["and", "or"], k=60)) for i in range(400)]
+    rows = [(i, t, i % 2 == 0 if i < 300 else None) for i, t in enumerate(texts)] + [(999, None, None), (998, " ", False)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, is_target boolean")
-    models = lm_scoring.train_models(frame.where("doc_id < 300"), slots=1 << 14)
-    held_out = frame.where("doc_id >= 300").union(spark.createDataFrame([(999, None, False)], frame.schema))
-    got = {r.doc_id: r.difference for r in lm_scoring.score_documents(held_out, models).collect()}
-    assert got.pop(999) is None
-    order = sorted(got, key=got.get)
-    assert sum(i % 2 == 0 for i in order[: len(order) // 2]) >= 0.95 * len(order) / 2
+    got = {r.doc_id: r.difference for r in lm_scoring.score_documents(frame, block_bytes=9000).collect()}
+    assert len(got) == len(rows)
+    assert got.pop(999) is None and got.pop(998) is None
+    order = sorted((i for i in got if i >= 300), key=got.get)
+    assert sum(i % 2 == 0 for i in order[:50]) >= 48
+
+
+def test_language_model_scores_equal_plain_counting(spark):
+    rows = [(r[0], r[1], (True, False, None)[k % 3]) for k, r in enumerate(documents())]
+    words = [WORD.findall(t or "") for _, t, _ in rows]
+    counts = []
+    for kinds in ((True,), (True, False)):
+        own = [w for w, row in zip(words, rows) if row[2] in kinds]
+        counts.append(Counter(x for w in own for x in [*w, *zip(w, w[1:])]))
+    vocabulary = len({x for w in words for x in w})
+    sizes = [sum(n - 1 for x, n in c.items() if isinstance(x, str)) for c in counts]
+
+    def entropy(own, model):
+        scale = sizes[0] / sizes[model]
+        n = lambda x: max(counts[model][x] - 1, 0) * scale
+        total = 0.0
+        for before, word in zip([None, *own], own):
+            p = (n(word) + 1) / (sizes[0] + vocabulary + 1)
+            if before is not None:
+                p = (min(n((before, word)), n(before)) + 20 * p) / (n(before) + 20)
+            total -= math.log(p)
+        return total / len(own)
+
+    expected = sorted((row[0], len(w), *(round(entropy(w, m), 6) if w else None for m in (0, 1))) for row, w in zip(rows, words))
+    schema = "doc_id long, text string, is_target boolean"
+    for block_bytes in (1000, 1 << 20):
+        got = lm_scoring.score_documents(spark.createDataFrame(rows, schema), block_bytes=block_bytes).collect()
+        digits = [(r.doc_id, r.n_words, *(None if x is None else round(x, 6) for x in r[2:4])) for r in got]
+        assert sorted(digits) == expected
+    assert lm_scoring.score_documents(spark.createDataFrame([], schema)).count() == 0
 
 
 def test_empty_and_widened_tables(spark):
