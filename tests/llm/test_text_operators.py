@@ -143,7 +143,7 @@ def test_language_models_tell_held_out_texts_apart(spark):
     texts = [" ".join(rng.choices(kinds[i % 2] + ["and", "or"], k=60)) for i in range(400)]
     rows = [(i, t, i % 2 == 0 if i < 300 else None) for i, t in enumerate(texts)] + [(999, None, None), (998, " ", False)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, is_target boolean")
-    got = {r.doc_id: r.difference for r in lm_scoring.score_documents(frame, block_bytes=9000).collect()}
+    got = {r.doc_id: r.difference for r in lm_scoring.score_documents(frame, frame, block_bytes=9000).collect()}
     assert len(got) == len(rows)
     assert got.pop(999) is None and got.pop(998) is None
     order = sorted((i for i in got if i >= 300), key=got.get)
@@ -151,7 +151,7 @@ def test_language_models_tell_held_out_texts_apart(spark):
 
 
 def test_language_model_scores_equal_plain_counting(spark):
-    rows = [(r[0], r[1], (True, False, None)[k % 3]) for k, r in enumerate(documents())]
+    rows = [(r[0], r[1], (True, False, None)[r[0] % 3]) for r in documents()] + [(None, "al be al", False)]
     words = [WORD.findall(t or "") for _, t, _ in rows]
     counts = []
     for kinds in ((True,), (True, False)):
@@ -171,13 +171,16 @@ def test_language_model_scores_equal_plain_counting(spark):
             total -= math.log(p)
         return total / len(own)
 
-    expected = sorted((row[0], len(w), *(round(entropy(w, m), 6) if w else None for m in (0, 1))) for row, w in zip(rows, words))
+    expected = Counter((row[0], len(w), *(round(entropy(w, m), 6) if w else None for m in (0, 1))) for row, w in zip(rows, words))
     schema = "doc_id long, text string, is_target boolean"
     for block_bytes in (1000, 1 << 20):
-        got = lm_scoring.score_documents(spark.createDataFrame(rows, schema), block_bytes=block_bytes).collect()
+        frame = spark.createDataFrame(rows, schema)
+        marks = frame.where("is_target OR is_target IS NULL")
+        got = lm_scoring.score_documents(frame, marks, block_bytes=block_bytes).collect()
         digits = [(r.doc_id, r.n_words, *(None if x is None else round(x, 6) for x in r[2:4])) for r in got]
-        assert sorted(digits) == expected
-    assert lm_scoring.score_documents(spark.createDataFrame([], schema)).count() == 0
+        assert Counter(digits) == expected
+    empty = spark.createDataFrame([], schema)
+    assert lm_scoring.score_documents(empty, frame).count() == 0
 
 
 def test_empty_and_widened_tables(spark):
