@@ -325,7 +325,8 @@ EVALUATE_SAVED_MODEL_ON_TEST_SQL = _with(*_SAVED_TEST_SCORING, _report("predicti
 
 _CURRENT_VERSIONS = """current_docs AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY sent_at DESC, received_at DESC, text ASC NULLS LAST) AS rn,
+    SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY sent_at DESC, received_at DESC, text ASC NULLS LAST,
+                                 channel ASC NULLS LAST, known_label ASC NULLS LAST) AS rn,
            count(*) OVER (PARTITION BY doc_id) AS n_deliveries
     FROM incoming_docs) WHERE rn = 1)"""
 
@@ -553,6 +554,7 @@ REFERENCE_SQL = {
     "evaluate_saved_model_on_test": EVALUATE_SAVED_MODEL_ON_TEST_SQL,
     "classify_incoming_with_saved_model": CLASSIFY_INCOMING_WITH_SAVED_MODEL_SQL,
     "dedupe_incoming_docs": DEDUPE_INCOMING_DOCS_SQL,
+    "compact_upsert_table": DEDUPE_INCOMING_DOCS_SQL,
     "classify_incoming_stream": CLASSIFY_INCOMING_STREAM_SQL,
     "per_channel_accuracy": PER_CHANNEL_ACCURACY_SQL,
     "daily_online_accuracy": DAILY_ONLINE_ACCURACY_SQL,

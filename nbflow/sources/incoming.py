@@ -4,8 +4,8 @@ Each row is one delivery: ``doc_id``, ``sent_at`` (event time), ``received_at``
 (arrival), ``channel``, ``text`` and ``known_label``. Delivery is at least
 once, and an edited document comes again with a later ``sent_at``. The
 *current version* of a document is its row with the latest ``sent_at``, then
-the latest ``received_at``, then the smallest text in code-point order with
-NULL last.
+the latest ``received_at``, then the smallest text, channel and label in
+code-point order with NULL last.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ incoming_schema = T.StructType(
     ]
 )
 
+VERSION_COLUMNS = ("doc_id", "sent_at", "received_at", "channel", "text", "known_label", "n_deliveries")
+
 
 def _split_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """A single Parquet file is streamed as its folder filtered to its name."""
@@ -53,39 +55,31 @@ def read_incoming_stream(spark: SparkSession, path: str, max_files_per_trigger:
     return reader.parquet(folder)
 
 
-def version_order_key(prefix: str = "") -> Column:
-    """A struct whose *minimum* is the current version: latest sent_at, then
-    latest received_at, then smallest text with NULL text last."""
-
-    def c(name: str) -> Column:
-        return F.col(prefix + name)
-
+def version_order_key() -> Column:
+    """A struct whose *minimum* is the current version."""
+    names = ("text", "channel", "known_label")
+    texts = [c for n in names for c in (F.col(n).isNull().alias(f"no_{n}"), F.col(n))]
     return F.struct(
-        (-F.unix_micros(c("sent_at"))).alias("neg_sent"),
-        (-F.unix_micros(c("received_at"))).alias("neg_received"),
-        c("text").isNull().alias("text_missing"),
-        c("text").alias("text"),
-        c("channel").alias("channel"),
-        c("known_label").alias("known_label"),
-        c("sent_at").alias("sent_at"),
-        c("received_at").alias("received_at"),
+        (-F.unix_micros("sent_at")).alias("neg_sent"),
+        (-F.unix_micros("received_at")).alias("neg_received"),
+        *texts,
+        "sent_at",
+        "received_at",
     )
 
 
+def deliveries(feed: DataFrame) -> DataFrame:
+    """``(doc_id, version, n_deliveries)`` of each row, ready to be merged: the
+    smallest ``version`` is the current one, and deliveries add up."""
+    return feed.select("doc_id", version_order_key().alias("version"), F.lit(1).cast("long").alias("n_deliveries"))
+
+
 def current_versions(feed: DataFrame) -> DataFrame:
     """One row per doc_id: its current version plus ``n_deliveries``.
 
-    A single hash aggregation with map-side combine, so a document delivered
+    A single aggregation with map-side combine, so a document delivered
     very many times never lands whole in one task before being reduced."""
-    agg = feed.groupBy("doc_id").agg(
-        F.min(version_order_key()).alias("v"), F.count(F.lit(1)).alias("n_deliveries")
-    )
-    return agg.select(
-        "doc_id",
-        F.col("v.sent_at").alias("sent_at"),
-        F.col("v.received_at").alias("received_at"),
-        F.col("v.channel").alias("channel"),
-        F.col("v.text").alias("text"),
-        F.col("v.known_label").alias("known_label"),
-        "n_deliveries",
+    merged = deliveries(feed).groupBy("doc_id").agg(
+        F.min("version").alias("version"), F.sum("n_deliveries").alias("n_deliveries")
     )
+    return merged.select("doc_id", "version.*", "n_deliveries").select(*VERSION_COLUMNS)

@@ -1,5 +1,5 @@
 """Structured Streaming jobs over the incoming document feed."""
 
-from nbflow.streaming.upsert import ChangelogTable
+from nbflow.streaming.upsert import UpsertTable
 
-__all__ = ["ChangelogTable"]
+__all__ = ["UpsertTable"]

@@ -8,16 +8,25 @@ returned DataFrame reads the job's output table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nbflow.functions.time import utc_date, utc_hour_start
+from nbflow.functions.time import month_start_utc, utc_date, utc_hour_start
 from nbflow.operators import scoring as sc
 from nbflow.operators.model import NaiveBayesModel
 from nbflow.plans.common import fresh_dir, trained_model
-from nbflow.sources.incoming import read_incoming_stream, version_order_key
-from nbflow.streaming.upsert import ChangelogTable
+from nbflow.sources.incoming import (
+    VERSION_COLUMNS,
+    current_versions,
+    deliveries,
+    read_incoming_stream,
+    version_order_key,
+)
+from nbflow.sources.tables import read_table
+from nbflow.streaming.upsert import UpsertTable
 
 # Feed rows arriving more than this after they were sent are late.
 HOURLY_LATENESS = "2 hours"
@@ -33,28 +42,12 @@ def _run(query_builder, checkpoint: str, trigger_once: bool = True):
     return handle
 
 
-def _current_version_updates(feed: DataFrame) -> DataFrame:
-    """Streaming aggregate: the current version and delivery count per
-    doc_id; in update mode each batch emits the documents it changed."""
-    agg = feed.groupBy("doc_id").agg(F.min(version_order_key()).alias("v"), F.count(F.lit(1)).alias("n_deliveries"))
-    return agg.select(
-        "doc_id",
-        F.col("v.sent_at").alias("sent_at"),
-        F.col("v.received_at").alias("received_at"),
-        F.col("v.channel").alias("channel"),
-        F.col("v.text").alias("text"),
-        F.col("v.known_label").alias("known_label"),
-        "n_deliveries",
-    )
-
-
 def dedupe_incoming_stream(
     spark: SparkSession, feed_path: str, table_path: str, checkpoint: str, trigger_once: bool = True
 ):
     """Keep an upsert table of the current version of each document."""
-    table = ChangelogTable(table_path, ("doc_id",))
-    updates = _current_version_updates(read_incoming_stream(spark, feed_path))
-    writer = updates.writeStream.outputMode("update").foreachBatch(table.write_batch)
+    table = UpsertTable(table_path, ("doc_id",), ("n_deliveries",))
+    writer = deliveries(read_incoming_stream(spark, feed_path)).writeStream.foreachBatch(table.write_batch)
     return _run(writer, checkpoint, trigger_once), table
 
 
@@ -67,15 +60,18 @@ def classify_incoming_stream_job(
     trigger_once: bool = True,
 ):
     """Keep one up-to-date prediction per document: every batch scores the
-    documents delivered in it and upserts the predictions of their current versions."""
-    table = ChangelogTable(table_path, ("doc_id",))
-    updates = _current_version_updates(read_incoming_stream(spark, feed_path))
+    documents delivered in it, and readers see the prediction of each
+    document's current version."""
+    table = UpsertTable(table_path, ("doc_id",))
 
     def score_batch(batch: DataFrame, epoch_id: int) -> None:
-        pred = sc.classify(model, batch.select("doc_id", "sent_at", "text"), ("doc_id", "sent_at"))
-        table.write_batch(pred.select("doc_id", "sent_at", "predicted", "log_score"), epoch_id)
+        current = current_versions(batch)
+        scored = sc.classify(model, current.select("doc_id", "text"), ("doc_id",)).withColumnRenamed("doc_id", "_id")
+        rows = current.withColumn("_order", version_order_key()).join(scored, F.col("doc_id").eqNullSafe(F.col("_id")))
+        version = F.struct("_order.*", "predicted", "log_score").alias("version")
+        table.write_batch(rows.select("doc_id", version), epoch_id)
 
-    writer = updates.writeStream.outputMode("update").foreachBatch(score_batch)
+    writer = read_incoming_stream(spark, feed_path).writeStream.foreachBatch(score_batch)
     return _run(writer, checkpoint, trigger_once), table
 
 
@@ -151,12 +147,17 @@ def distinct_docs_per_day_job(
 ):
     """Rows and a HyperLogLog estimate of distinct documents per UTC day of
     arrival; state per day is the sketch, evicted a day after the day ends."""
-    table = ChangelogTable(table_path, ("day",))
+    table = UpsertTable(table_path, ("day",))
     feed = read_incoming_stream(spark, feed_path).withWatermark("received_at", "1 day")
     daily = feed.groupBy(F.window("received_at", "1 day")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.hll_sketch_estimate(F.hll_sketch_agg("doc_id", F.lit(log2_registers))).cast("double").alias("approx_docs")
     ).select(utc_date(F.col("window.start")).alias("day"), "n_rows", "approx_docs")
-    writer = daily.writeStream.outputMode("update").foreachBatch(table.write_batch)
+
+    def keep_latest(batch: DataFrame, epoch_id: int) -> None:
+        version = F.struct(F.lit(-epoch_id).alias("neg_epoch"), "n_rows", "approx_docs").alias("version")
+        table.write_batch(batch.select("day", version), epoch_id)
+
+    writer = daily.writeStream.outputMode("update").foreachBatch(keep_latest)
     return _run(writer, checkpoint), table
 
 
@@ -168,7 +169,26 @@ def dedupe_incoming_docs(spark: SparkSession, warehouse: str) -> DataFrame:
     """Stream the feed into an upsert table of current versions."""
     base = fresh_dir(spark, "dedupe_incoming")
     _, table = dedupe_incoming_stream(spark, _feed(warehouse), f"{base}/table", f"{base}/checkpoint")
-    return table.read(spark)
+    return table.read(spark).select(*VERSION_COLUMNS)
+
+
+def compact_upsert_table(
+    spark: SparkSession, warehouse: str, closed_before: dt.date = dt.date(2026, 1, 1)
+) -> DataFrame:
+    """Load the feed into an upsert table month by month of arrival, and
+    compact the table after the last month before ``closed_before`` and at the
+    end, so that each document is stored once. Returns the stored rows."""
+    feed = read_table(spark, warehouse, "incoming_docs")
+    month = month_start_utc(F.col("received_at"))
+    months = [r.month for r in feed.select(month.alias("month")).distinct().orderBy("month").collect()]
+    table = UpsertTable(f"{fresh_dir(spark, 'compacted')}/table", ("doc_id",), ("n_deliveries",))
+    closed = max((i for i, m in enumerate(months) if m and m < closed_before), default=None)
+    for number, start in enumerate(months):
+        table.write_batch(deliveries(feed.where(month.eqNullSafe(F.lit(start)))), number)
+        if number == closed:
+            table.compact(spark)
+    table.compact(spark)
+    return table.read(spark).select(*VERSION_COLUMNS)
 
 
 def classify_incoming_stream(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -176,7 +196,7 @@ def classify_incoming_stream(spark: SparkSession, warehouse: str) -> DataFrame:
     base = fresh_dir(spark, "classify_incoming")
     model = trained_model(spark, warehouse)
     _, table = classify_incoming_stream_job(spark, model, _feed(warehouse), f"{base}/table", f"{base}/checkpoint")
-    return table.read(spark)
+    return table.read(spark).select("doc_id", "sent_at", "predicted", "log_score")
 
 
 def hourly_class_volume_stream(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -189,6 +209,6 @@ def approx_distinct_docs_per_day(spark: SparkSession, warehouse: str) -> DataFra
     """Per arrival day: rows and estimated distinct documents, from the stream."""
     base = fresh_dir(spark, "distinct_per_day")
     _, table = distinct_docs_per_day_job(spark, _feed(warehouse), f"{base}/table", f"{base}/checkpoint")
-    return table.read(spark)
+    return table.read(spark).select("day", "n_rows", "approx_docs")
 
 

@@ -48,6 +48,7 @@ JOBS = {
     "evaluate_saved_model_on_test": saved_jobs.evaluate_saved_model_on_test,
     "classify_incoming_with_saved_model": saved_jobs.classify_incoming_with_saved_model,
     "dedupe_incoming_docs": feed_jobs.dedupe_incoming_docs,
+    "compact_upsert_table": feed_jobs.compact_upsert_table,
     "classify_incoming_stream": feed_jobs.classify_incoming_stream,
     "per_channel_accuracy": incoming_jobs.per_channel_accuracy,
     "daily_online_accuracy": incoming_jobs.daily_online_accuracy,
