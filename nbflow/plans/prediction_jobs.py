@@ -13,6 +13,8 @@ from nbflow.operators import evaluation as ev
 from nbflow.operators import model as nb
 from nbflow.operators import scoring as sc
 from nbflow.plans.common import fresh_dir, materialize, stored_model, test_documents, trained_model, training_documents
+from nbflow.plans.model_jobs import vocabulary_overlap
+from nbflow.sources.corpus import corpus_documents, listing_from_directory
 
 
 def test_frequencies(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -38,6 +40,47 @@ def classify_test_documents(spark: SparkSession, warehouse: str) -> DataFrame:
     return sc.classify_frequencies(model, test_frequencies(spark, warehouse))
 
 
+def classify_directories(
+    spark: SparkSession, train_root: str, test_root: str, output_dir: str | None = None
+) -> DataFrame:
+    """Train on one class-per-directory folder and classify the files of another.
+
+    Every file counts whose name starts with neither '_' nor '.', empty ones
+    included. The predictions are saved to ``output_dir``, a new folder."""
+    work = fresh_dir(spark, "directories")
+    model = stored_model(nb.train(corpus_documents(listing_from_directory(spark, train_root))), f"{work}/model")
+    predictions = sc.classify(model, corpus_documents(listing_from_directory(spark, test_root)))
+    target = output_dir or f"{work}/predictions"
+    predictions.write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def class_confusion_pairs(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Pairs of labels that the model confuses, worst first, with the overlap of
+    their vocabularies: a guide to where relabelling pays. Labels without
+    training tokens share nothing."""
+    model = trained_model(spark, warehouse)
+    found = sc.classify_frequencies(model, test_frequencies(spark, warehouse)).where("label != predicted")
+    first, second = F.least("label", "predicted"), F.greatest("label", "predicted")
+    pairs = found.groupBy(first.alias("label_a"), second.alias("label_b")).agg(
+        F.count_if(F.col("label") < F.col("predicted")).alias("n_a_as_b"),
+        F.count_if(F.col("label") > F.col("predicted")).alias("n_b_as_a"),
+        F.count(F.lit(1)).alias("n_confused"),
+    )
+    overlap = vocabulary_overlap(model.token_counts)
+    rank = F.row_number().over(Window.orderBy(F.desc("n_confused"), "label_a", "label_b"))
+    return pairs.join(overlap, ["label_a", "label_b"], "left").select(
+        rank.alias("rank"),
+        "label_a",
+        "label_b",
+        "n_a_as_b",
+        "n_b_as_a",
+        "n_confused",
+        F.coalesce("shared", F.lit(0)).alias("shared"),
+        F.coalesce("jaccard", F.lit(0.0)).alias("jaccard"),
+    )
+
+
 def confusion_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     """One-vs-rest tp, fp and fn per label for the test predictions."""
     return ev.confusion_counts(classify_test_documents(spark, warehouse))

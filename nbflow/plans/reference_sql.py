@@ -217,6 +217,21 @@ MISCLASSIFIED_DOCUMENTS_SQL = _with(*_TEST_SCORING) + """SELECT p.doc_id, p.labe
        s.log_score AS true_score
 FROM predictions p LEFT JOIN scores s ON s.doc_id = p.doc_id AND s.candidate = p.label
 WHERE p.predicted <> p.label"""
+CLASS_CONFUSION_PAIRS_SQL = _with(
+    *_TEST_SCORING,
+    """vocab AS (SELECT DISTINCT label, token FROM token_counts),
+sizes AS (SELECT label, count(*) AS v FROM vocab GROUP BY label),
+pairs AS (SELECT least(label, predicted) AS label_a, greatest(label, predicted) AS label_b,
+                 count(*) FILTER (label < predicted) AS n_a_as_b, count(*) FILTER (label > predicted) AS n_b_as_a,
+                 count(*) AS n_confused
+          FROM predictions WHERE label <> predicted GROUP BY ALL),
+common AS (SELECT p.label_a, p.label_b, count(*) AS shared
+           FROM pairs p JOIN vocab x ON x.label = p.label_a JOIN vocab y ON y.label = p.label_b AND y.token = x.token
+           GROUP BY ALL)""",
+) + """SELECT row_number() OVER (ORDER BY n_confused DESC, label_a, label_b) AS rank, p.*,
+       coalesce(shared, 0) AS shared, coalesce(shared / (a.v + b.v - shared), 0) AS jaccard
+FROM pairs p LEFT JOIN common USING (label_a, label_b)
+LEFT JOIN sizes a ON a.label = p.label_a LEFT JOIN sizes b ON b.label = p.label_b"""
 ACCURACY_BY_LENGTH_SQL = _with(*_TEST_SCORING) + f"""SELECT bucket, count(*) AS n_docs,
        sum(CASE WHEN predicted = label THEN 1 ELSE 0 END) AS n_correct,
        sum(CASE WHEN predicted = label THEN 1 ELSE 0 END) / count(*) AS accuracy
@@ -544,6 +559,7 @@ REFERENCE_SQL = {
     "prediction_margin": PREDICTION_MARGIN_SQL,
     "class_posteriors": CLASS_POSTERIORS_SQL,
     "misclassified_documents": MISCLASSIFIED_DOCUMENTS_SQL,
+    "class_confusion_pairs": CLASS_CONFUSION_PAIRS_SQL,
     "accuracy_by_length": ACCURACY_BY_LENGTH_SQL,
     "class_report_by_subtree": CLASS_REPORT_BY_SUBTREE_SQL,
     "prepare_test_documents": PREPARE_TEST_DOCUMENTS_SQL,

@@ -38,6 +38,7 @@ JOBS = {
     "prediction_margin": prediction_jobs.prediction_margin,
     "class_posteriors": prediction_jobs.class_posteriors,
     "misclassified_documents": prediction_jobs.misclassified_documents,
+    "class_confusion_pairs": prediction_jobs.class_confusion_pairs,
     "accuracy_by_length": prediction_jobs.accuracy_by_length,
     "class_report_by_subtree": prediction_jobs.class_report_by_subtree,
     "prepare_test_documents": stage_jobs.prepare_test_documents,

@@ -9,6 +9,8 @@ from nbflow.operators import model as nb
 from nbflow.sources import stage_files as sf
 from nbflow.sources.corpus import corpus_documents, corpus_lines, listing_from_directory
 from nbflow.sources.stage_lines import prediction_line_status, saved_model_line_status
+from nbflow.operators import scoring as sc
+from nbflow.plans.prediction_jobs import classify_directories
 from nbflow.plans.stage_jobs import read_token_counts
 
 
@@ -43,6 +45,15 @@ def test_directory_tree_documents(spark, tree):
     assert not any(t == "" for _, t in toks)
 
 
+def test_folders_are_classified_like_their_listing(spark, tree, scratch):
+    target = os.path.join(scratch, "predictions")
+    got = classify_directories(spark, tree, tree, target)
+    docs = corpus_documents(listing_from_directory(spark, tree))
+    want = sc.classify(nb.train(docs), docs)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+    assert spark.read.parquet(target).where("doc_id LIKE '%/a/empty.txt'").first().predicted is not None
+
+
 def test_lines_of_documents(spark):
     # Made-up bodies with every kind of line end.
     rows = [("p1", "a", "x\r\ny\rz"), ("p2", "a", ""), ("p3", "a", "q\n\nr s\n"), ("p4", "a", "end\n")]
