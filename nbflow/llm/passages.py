@@ -10,6 +10,11 @@ Runs that are equal as a whole are settled here, by a sort: copies of any
 number never meet in one task's memory. Different runs with one anchor may
 still share some windows; their text goes to shards, one per task, where an
 index looks into them.
+
+A short string that many documents have in different surroundings gives all of
+them one anchor. Such a large group can be split by the smallest hash among
+longer parts of each window, which reach beyond the string: equal windows
+still meet, others go to different shards.
 """
 
 from __future__ import annotations
@@ -18,6 +23,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +31,11 @@ PASSAGE_SCHEMA = pa.schema(
     [("anchor", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("copied", pa.bool_()), ("passage", pa.binary())]
 )
 
+# Runs with one anchor from which on their group is split, and from which on
+# each window goes its own way.
+LARGE_GROUP = 1 << 13
+HUGE_GROUP = 1 << 19
+
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_SYMBOLS = np.random.default_rng(7).integers(0, 1 << 64, 256, dtype=np.uint64)
@@ -115,7 +126,8 @@ def repeated_runs(
     ``documents`` has a long ``doc_id`` and ``text``. Returns ``doc_id, start,
     end, anchor`` and three flags: ``later``, an equal run starts earlier;
     ``copied``, an equal run exists elsewhere; ``open``, its windows have to be
-    looked up among other runs. Rows that repeat a document count as one."""
+    looked up among other runs. ``part`` is 0, or the length of the parts by
+    which a large group is to be split. Rows that repeat a document count as one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,11 +148,13 @@ def repeated_runs(
     whole = same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     near = Window.partitionBy("anchor")
     first, last = F.first(here).over(whole), F.last(here).over(whole)
+    size = F.count(F.lit(1)).over(near)
     judged = runs.select(
         "*",
         (first != here).alias("later"),
         (first != last).alias("copied"),
         ((F.min("run").over(near) != F.max("run").over(near)) | (F.col("place") % 2 == 1)).alias("mixed"),
+        F.when(size >= HUGE_GROUP, window).when(size >= LARGE_GROUP, window * 7 // 8).otherwise(0).alias("part"),
     )
     start = F.shiftright("place", 32)
     return judged.where(F.col("copied") | F.col("mixed")).select(
@@ -151,25 +165,50 @@ def repeated_runs(
         "later",
         "copied",
         (F.col("mixed") & ~F.col("later")).alias("open"),
+        "part",
     )
 
 
-def open_passages(documents: DataFrame, runs: DataFrame, cut: Callable[[bytes, list, list], list[bytes]]) -> DataFrame:
+def split_runs(symbols: np.ndarray, window: int, runs: pa.StructArray) -> pa.StructArray:
+    """``runs`` of one document (``start, end, anchor, copied, part``), those
+    with a ``part`` replaced by shorter runs with anchors of that length."""
+    columns = [runs.field(k).to_numpy(zero_copy_only=False) for k in range(5)]
+    whole = columns[4] == 0
+    pieces = [[c[whole] for c in columns]]
+    for start, end, _, copied, part in zip(*(c[~whole].tolist() for c in columns)):
+        found = window_runs(symbols[start:end], window, part)
+        n = len(found["start"])
+        places = (found["start"] + start, found["end"] + start, found["anchor"].view("i8"))
+        pieces.append([*places, np.full(n, copied), np.full(n, part)])
+    arrays = [pa.array(np.concatenate(c), f.type) for c, f in zip(zip(*pieces), runs.type)]
+    return pa.StructArray.from_arrays(arrays, fields=list(runs.type))
+
+
+def open_passages(
+    documents: DataFrame,
+    runs: DataFrame,
+    cut: Callable[[bytes, list, list], list[bytes]],
+    symbols: Callable[[bytes], np.ndarray] | None = None,
+    window: int = 0,
+) -> DataFrame:
     """Text of the open ``runs``: ``(anchor, doc_id, start, copied, passage)``.
 
-    ``cut(text, starts, ends)`` returns the passages of a document."""
+    ``cut(text, starts, ends)`` returns the passages of a document. Large
+    groups are split if ``symbols`` and ``window`` are given."""
     wanted = (
         runs.where("open")
         .groupBy(F.col("doc_id").alias("_doc"))
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end", "anchor", "copied"))).alias("_runs"))
+        .agg(F.sort_array(F.collect_set(F.struct("start", "end", "anchor", "copied", "part"))).alias("_runs"))
     )
     joined = documents.join(wanted, F.col("doc_id") == F.col("_doc")).select("_doc", "text", "_runs").distinct()
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 runs_here = batch.column(2)[i].values
-                starts, ends, anchors, copied = (runs_here.field(k) for k in range(4))
                 text = (batch.column(1)[i].as_py() or "").encode("utf-8", "replace")
+                if symbols and pc.any(pc.greater(runs_here.field(4), 0)).as_py():
+                    runs_here = split_runs(symbols(text), window, runs_here)
+                starts, ends, anchors, copied = (runs_here.field(k) for k in range(4))
                 own = pa.array(np.full(len(starts), batch.column(0)[i].as_py()), pa.int64())
                 passages = pa.array(cut(text, starts.to_pylist(), ends.to_pylist()), pa.binary())
                 yield pa.RecordBatch.from_arrays([anchors, own, starts, copied, passages], schema=PASSAGE_SCHEMA)

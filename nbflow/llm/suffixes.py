@@ -10,16 +10,18 @@ text begins (leftmost S-type suffixes) are compared; the order of all others
 follows from theirs, in one sweep up and one down the alphabet. Between the
 sweeps suffixes wait in one queue per first byte. As a sweep hands them on in
 sorted order, each queue is a priority queue without comparisons, and it
-moves to disk in large blocks once it is long, so a shard may be far larger
-than memory. Comparisons and common prefixes stop at ``window`` bytes, since
-longer ones make no difference.
+moves to disk in large blocks once it is long. The text and every array as
+long as it lie in mapped files, unless they are short, and are worked on block
+by block, so a shard may be far larger than memory. Comparisons and common prefixes stop at
+``window`` bytes, since longer ones make no difference.
 """
 
 from __future__ import annotations
 
 import hashlib
+import io
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nbflow.llm.passages import (
-    PASSAGE_SCHEMA,
     byte_symbols,
     merged_spans,
     open_passages,
@@ -40,21 +41,45 @@ from nbflow.sources.tables import read_table
 
 WINDOW_BYTES = 100
 ANCHOR_BYTES = 24
-# Suffixes that a queue keeps in memory, and that a sweep handles at once.
+# Suffixes that a sweep handles at once. Arrays and shards of up to 16 times as
+# many bytes stay in memory.
 QUEUE_BLOCK = 1 << 20
 
 
+class DiskArray:
+    """An array that grows, in an unnamed file once it is long."""
+
+    def __init__(self, dtype: type = np.int64, size: int = 0, block: int = QUEUE_BLOCK) -> None:
+        self.dtype, self.most = np.dtype(dtype), 16 * block
+        n_bytes = size * self.dtype.itemsize
+        self.file = io.BytesIO(bytes(n_bytes)) if n_bytes <= self.most else tempfile.TemporaryFile()
+        if n_bytes > self.most:
+            self.file.truncate(n_bytes)
+
+    def write(self, data: bytes | np.ndarray) -> None:
+        self.file.write(data)
+        if isinstance(self.file, io.BytesIO) and self.file.tell() > self.most:
+            held, self.file = self.file, tempfile.TemporaryFile()
+            self.file.write(held.getbuffer())
+
+    def __array__(self, dtype: type | None = None, copy: bool | None = None) -> np.ndarray:
+        if isinstance(self.file, io.BytesIO):
+            return np.frombuffer(self.file.getbuffer(), self.dtype)
+        self.file.flush()
+        return np.memmap(self.file, self.dtype, "r+").view(np.ndarray)
+
+
 class SuffixQueue:
     """Suffixes in arrival order; full blocks wait in an unnamed file."""
 
-    def __init__(self, block: int = QUEUE_BLOCK) -> None:
-        self.block, self.tail, self.waiting = block, [], 0
+    def __init__(self, block: int = QUEUE_BLOCK, most: int = QUEUE_BLOCK) -> None:
+        self.block, self.most, self.tail, self.waiting = block, most, [], 0
         self.file, self.stored = None, 0
 
     def push(self, suffixes: np.ndarray) -> None:
         self.tail.append(suffixes)
         self.waiting += len(suffixes)
-        if self.waiting >= self.block:
+        if self.waiting >= self.most:
             self.file = self.file or tempfile.TemporaryFile()
             self.file.seek(8 * self.stored)
             self.file.write(np.concatenate(self.tail).tobytes())
@@ -112,21 +137,65 @@ def _sorted_seeds(text: np.ndarray, seeds: np.ndarray, depth: int) -> np.ndarray
     return seeds
 
 
+def _sort_seeds(
+    text: np.ndarray, seeds: np.ndarray, spare: np.ndarray, a: int, b: int, at: int, depth: int, block: int
+) -> None:
+    """Sort seeds[a:b], equal in their first ``at`` bytes. More than a block
+    are first dealt out by their next byte, through the same part of ``spare``."""
+    if b - a < 2 or at >= depth:
+        return
+    if b - a <= block:
+        seeds[a:b] = _sorted_seeds(text, seeds[a:b] + at, depth - at) - at
+        return
+    counts = _first_bytes(text, seeds[a:b], at, block)
+    ends = a + np.cumsum(counts)
+    free = ends - counts
+    for start in range(a, b, block):
+        part = seeds[start : min(b, start + block)]
+        byte = text[part + at]
+        here = np.bincount(byte, minlength=256)
+        places = np.repeat(free - np.cumsum(here) + here, here) + np.arange(len(part))
+        spare[places] = part[np.argsort(byte, kind="stable")]
+        free += here
+    seeds[a:b] = spare[a:b]
+    for low, high in zip((ends - counts).tolist(), ends.tolist()):
+        _sort_seeds(text, seeds, spare, low, high, at + 1, depth, block)
+
+
+def _first_bytes(text: np.ndarray, suffixes: np.ndarray, at: int, block: int) -> np.ndarray:
+    """How many suffixes have each byte ``at`` places after their start."""
+    counts = np.zeros(256, np.int64)
+    for start in range(0, len(suffixes), block):
+        counts += np.bincount(text[suffixes[start : start + block] + at], minlength=256)
+    return counts
+
+
 def suffix_order(text: np.ndarray, depth: int, block: int = QUEUE_BLOCK) -> Iterator[np.ndarray]:
     """All suffixes of ``text`` in descending order of their first ``depth``
     bytes, in blocks. ``text`` is followed by ``depth`` + 8 zeros at least,
     which do not count as suffixes."""
     n = len(text) - depth - 8
     # S-type: smaller than the next suffix. Equal bytes take the type of the next change.
-    rise = np.sign(text[1 : n + 1].astype(np.int16) - text[:n])
-    change = np.flatnonzero(rise)
-    nearest = np.searchsorted(change, np.arange(n))
-    s_type = np.append(rise[np.append(change, n - 1)[nearest]] > 0, True)
-    seeds = np.flatnonzero(s_type[1:n] & ~s_type[: n - 1]) + 1
-    seeds = _sorted_seeds(text, seeds, depth)
-    first_byte = text[seeds]
-    up = [SuffixQueue(block) for _ in range(256)]
-    down = [SuffixQueue(block) for _ in range(256)]
+    s_type = np.asarray(DiskArray(bool, n + 1, block))
+    s_type[n], after = True, False
+    for end in range(n, 0, -block):
+        start = max(0, end - block)
+        rise = text[start + 1 : end + 1].astype(np.int16) - text[start:end]
+        change = np.flatnonzero(rise)
+        s_type[start:end] = np.append(rise[change] > 0, after)[np.searchsorted(change, np.arange(end - start))]
+        after = s_type[start]
+    found = DiskArray(block=block)
+    for start in range(1, n, block):
+        end = min(n, start + block)
+        found.write(np.flatnonzero(s_type[start:end] & ~s_type[start - 1 : end - 1]) + start)
+    seeds = np.asarray(found)
+    spare = np.asarray(DiskArray(np.int64, len(seeds), block)) if len(seeds) > block else seeds
+    _sort_seeds(text, seeds, spare, 0, len(seeds), 0, depth, block)
+    cuts_of_seeds = np.append(0, np.cumsum(_first_bytes(text, seeds, 0, block))).tolist()
+    # In a large shard each of the many queues keeps little in memory.
+    most = block if n <= 16 * block else block // 16
+    up = [SuffixQueue(block, most) for _ in range(256)]
+    down = [SuffixQueue(block, most) for _ in range(256)]
 
     def hand_on(suffixes: np.ndarray, queues: list[SuffixQueue], kind: bool) -> None:
         """Queue the suffixes one byte longer, if they are of this type."""
@@ -145,7 +214,7 @@ def suffix_order(text: np.ndarray, depth: int, block: int = QUEUE_BLOCK) -> Iter
     for byte in range(256):
         for part in up[byte].blocks():
             hand_on(part, up, False)
-        a, b = np.searchsorted(first_byte, [byte, byte + 1])
+        a, b = cuts_of_seeds[byte : byte + 2]
         for at in range(a, b, block):
             hand_on(seeds[at : min(b, at + block)], up, False)
     for byte in range(255, -1, -1):
@@ -155,6 +224,7 @@ def suffix_order(text: np.ndarray, depth: int, block: int = QUEUE_BLOCK) -> Iter
         for part in up[byte].blocks(backwards=True):
             hand_on(part, down, True)
             yield part
+        up[byte] = down[byte] = None
 
 
 def _equal(text: np.ndarray, a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
@@ -169,43 +239,59 @@ def _equal(text: np.ndarray, a: np.ndarray, b: np.ndarray, size: int) -> np.ndar
 
 
 def later_windows(
-    passages: list[bytes], doc_ids: np.ndarray, starts: np.ndarray, window: int, block: int = QUEUE_BLOCK
+    passages: Iterable[bytes],
+    doc_ids: np.ndarray | DiskArray,
+    starts: np.ndarray | DiskArray,
+    window: int,
+    block: int = QUEUE_BLOCK,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Windows that also start earlier, as passage number and place in it.
 
-    ``doc_ids`` and ``starts`` tell where each passage stands."""
-    sizes = np.array([len(p) for p in passages])
-    offsets = np.concatenate(([0], np.cumsum(sizes + 1)))
-    text = np.frombuffer(b"\0".join(passages) + bytes(window + 9), np.uint8)
-    owner = np.repeat(np.arange(len(passages)), sizes + 1)
-    shift = starts - offsets[:-1]
-    later, held = [], np.empty(0, np.int64)
-
-    def settle(run: np.ndarray) -> None:
-        """``run`` holds whole groups of equal windows, side by side."""
-        if len(run) < 2:
-            return
+    ``doc_ids`` and ``starts`` tell where each passage stands; they may grow
+    while ``passages`` is read."""
+    stored, bounds, size = DiskArray(np.uint8, 0, block), DiskArray(block=block), 0
+    bounds.write(bytes(8))
+    for passage in passages:
+        stored.write(passage + b"\0")
+        size += len(passage) + 1
+        bounds.write(size.to_bytes(8, "little"))
+    stored.write(bytes(window + 8))
+    text, offsets, doc_ids, starts = map(np.asarray, (stored, bounds, doc_ids, starts))
+    is_later = np.asarray(DiskArray(bool, len(text), block))
+
+    def owner(places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(offsets, places, side="right") - 1
+
+    def settle(run: np.ndarray) -> np.ndarray:
+        """Mark all but the earliest of each group of equal windows, which lie
+        side by side. The last group may go on: its earliest is returned."""
         new = np.append(True, ~_equal(text, run[1:], run[:-1], window))
-        groups = np.cumsum(new)
+        groups, last = np.cumsum(new), run[-1:]
         many = ~(new & np.append(new[1:], True))
         run, groups = run[many], groups[many]
-        rank = np.lexsort((run + shift[owner[run]], doc_ids[owner[run]], groups))
+        own = owner(run)
+        rank = np.lexsort((run - offsets[own] + starts[own], doc_ids[own], groups))
         run, groups = run[rank], groups[rank]
-        later.append(run[np.append(False, groups[1:] == groups[:-1])] if len(run) else run)
+        again = np.append(False, groups[1:] == groups[:-1])[: len(run)]
+        is_later[run[again]] = True
+        return last if new[-1] else run[~again][-1:]
 
+    held, waiting = [], 0
     for part in suffix_order(text, window, block):
         # Only places from which a whole window stays inside its passage.
-        part = part[part - offsets[owner[part]] + window <= sizes[owner[part]]]
-        held = np.concatenate((held, part))
-        if len(held) > block:
-            # The last group may go on in the next block.
-            tail = np.flatnonzero(~_equal(text, held[1:], held[:-1], window))
-            if len(tail):
-                settle(held[: tail[-1] + 1])
-                held = held[tail[-1] + 1 :]
-    settle(held)
-    found = np.sort(np.concatenate(later)) if later else np.empty(0, np.int64)
-    return owner[found], found - offsets[owner[found]]
+        held.append(part[part + window < offsets[owner(part) + 1]])
+        waiting += len(held[-1])
+        if waiting > block:
+            held, waiting = [settle(np.concatenate(held))], 1
+    if waiting:
+        settle(np.concatenate(held))
+    numbers, places = DiskArray(block=block), DiskArray(block=block)
+    for start in range(0, len(text), block):
+        found = np.flatnonzero(is_later[start : start + block]) + start
+        own = owner(found)
+        numbers.write(own)
+        places.write(found - offsets[own])
+    return np.asarray(numbers), np.asarray(places)
 
 
 def repeated_spans(documents: DataFrame, window: int = WINDOW_BYTES, work: str | None = None) -> DataFrame:
@@ -220,13 +306,21 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW_BYTES, work: str |
         return [text[a:b] for a, b in zip(starts, ends)]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches), PASSAGE_SCHEMA)
-        if table.num_rows:
-            doc_ids, starts = table["doc_id"].to_numpy(), table["start"].to_numpy()
-            passage, hits = later_windows(table["passage"].to_pylist(), doc_ids, starts, window)
-            yield span_batch(doc_ids[passage], starts[passage] + hits, window)
+        doc_ids, starts = DiskArray(), DiskArray()
+
+        def passages() -> Iterator[bytes]:
+            for batch in batches:
+                doc_ids.write(batch["doc_id"].to_numpy())
+                starts.write(batch["start"].to_numpy())
+                yield from batch["passage"].to_pylist()
+
+        passage, hits = later_windows(passages(), doc_ids, starts, window)
+        doc_ids, starts = np.asarray(doc_ids), np.asarray(starts)
+        for at in range(0, len(hits), QUEUE_BLOCK):
+            own = passage[at : at + QUEUE_BLOCK]
+            yield span_batch(doc_ids[own], starts[own] + hits[at : at + QUEUE_BLOCK], window)
 
-    shards = open_passages(documents, runs, cut).repartition("anchor")
+    shards = open_passages(documents, runs, cut, byte_symbols, window).repartition("anchor")
     partial = shards.mapInArrow(search, "doc_id long, start long, end long")
     return runs.where("later").select("doc_id", "start", "end").unionByName(partial)
 

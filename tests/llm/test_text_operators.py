@@ -5,9 +5,11 @@ import math
 import random
 import re
 import sys
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 sys.path.insert(0, str(Path(__file__).parent))
 from rows import DOCUMENT, documents
 
-from nbflow.llm import lm_scoring, mixing, quality, simhash, substrings, suffixes
+from nbflow.llm import lm_scoring, mixing, passages, quality, simhash, substrings, suffixes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -73,6 +75,39 @@ def test_suffix_queues_on_disk_change_nothing(spark):
     assert [x.tolist() for x in small] == [x.tolist() for x in large]
 
 
+def test_shard_search_needs_little_memory():
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(3000)]
+    parts = [" ".join(rng.choices(words, k=60)).encode() for _ in range(5000)]
+    parts += parts[:500]
+    numbers = np.arange(len(parts))
+    tracemalloc.start()
+    found, _ = suffixes.later_windows(parts, numbers, numbers * 0, 100, block=1 << 14)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert set(found.tolist()) == set(range(5000, 5500))
+    assert peak < 4 * sum(map(len, parts))
+
+
+def test_common_line_is_dealt_to_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(passages, "LARGE_GROUP", 20)
+    rng = random.Random(4)
+    noise = lambda: "".join(rng.choices("abcdefghijklmnop", k=150))
+    line = noise()[:60]
+    texts = [noise() + line + noise() for _ in range(200)]
+    texts += [texts[i][90:260] + noise() for i in range(5)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    runs = passages.repeated_runs(frame, passages.byte_symbols, 100, 24).localCheckpoint()
+    cut = lambda text, starts, ends: [text[a:b] for a, b in zip(starts, ends)]
+    shards = passages.open_passages(frame, runs, cut, passages.byte_symbols, 100)
+    sizes = [r["count"] for r in shards.groupBy("anchor").count().collect()]
+    assert max(sizes) < 20 < len(sizes)
+    spans = {}
+    for r in suffixes.repeated_spans(frame).collect():
+        spans.setdefault(r.doc_id, set()).update(range(r.start, r.end))
+    assert spans == {200 + i: set(range(170)) for i in range(5)}
+
+
 def test_repeated_passages(spark, warehouse):
     words = {i: WORD.findall(t) for i, t in texts().items()}
     count = Counter(tuple(w[s : s + 35]) for w in words.values() for s in range(len(w) - 34))
