@@ -166,10 +166,12 @@ def quality_report(spark: SparkSession, warehouse: str) -> DataFrame:
 def filter_documents(documents: DataFrame, work: str | None = None) -> DataFrame:
     """``documents`` without those that the rules reject, columns unchanged.
 
-    Rows that share a ``doc_id`` stay only if none of them is rejected; rows
-    without one are rejected."""
+    Each row is judged by its own text and language, whether or not it has a
+    ``doc_id`` or shares it."""
     work = work or fresh_dir(documents.sparkSession, "quality")
-    rejected = judge(materialize(text_features(documents), f"{work}/features")).where(~F.col("kept"))
-    return documents.where(F.col("doc_id").isNotNull()).join(
-        rejected.select(F.col("doc_id").alias("_rejected")).distinct(), F.col("doc_id") == F.col("_rejected"), "left_anti"
-    )
+    keyed = documents.withColumn("_digest", F.md5(F.coalesce("text", F.lit(""))))
+    key = ("doc_id", "lang", "_digest")
+    features = materialize(text_features(keyed, key), f"{work}/features")
+    rejected = judge(features).where(~F.col("kept")).select(*[F.col(k).alias(f"_rejected_{k}") for k in key]).distinct()
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_rejected_{k}")) for k in key])
+    return keyed.join(rejected, same, "left_anti").drop("_digest")

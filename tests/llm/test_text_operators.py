@@ -148,6 +148,13 @@ def test_divergent_text_is_rejected(spark):
     assert distance[99] > quality.MAX_CHARACTER_DISTANCE > max(d for i, d in distance.items() if i != 99)
 
 
+def test_rows_are_kept_by_their_own_text(spark):
+    clean = "a cat and the dog went to some house of my friend in that town"
+    rows = [(None, clean, "en"), (None, "short", "en"), (1, clean + " today", None), (1, None, None), (2, clean, "en")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert Counter(map(tuple, quality.filter_documents(frame).collect())) == Counter([rows[0], rows[2], rows[4]])
+
+
 def test_mix_meets_targets(spark, scratch):
     rows = [(i, "w " * (1 + i % 7), ("b", "a", None)[min(2, i % 10)]) for i in range(3000)]
     spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{scratch}/documents.parquet")
