@@ -5,7 +5,8 @@ order of a Hilbert curve, on which near points tend to lie near each other.
 What one curve separates another, with its own projection and shift, keeps
 together. Each curve is cut into ranges of equally many vectors. A query
 looks through its own range and the two beside it on every curve; the finds
-of all curves are merged, and every distance is exact.
+of all curves are merged, and every distance is exact. A query that finds too
+few is compared with all vectors.
 
 Recall depends on ``curves`` and on the window, about 3 / ``ranges`` of all
 vectors on each curve. The defaults suit vectors without any structure, the
@@ -143,7 +144,8 @@ def nearest(
     )
     places = []
     for c in range(curves):
-        passed = [(F.col("keys")[c] > b).cast("int") for b in bounds[c] or []]
+        # Equal bounds would leave empty ranges between neighbours.
+        passed = [(F.col("keys")[c] > b).cast("int") for b in sorted(set(bounds[c] or []))]
         own = sum(passed, F.lit(0))
         near = F.array(own - 1, own, own + 1)
         places.append(F.transform(F.when(F.col("is_query"), near).otherwise(F.array(own)), lambda r: r + c * (ranges + 2)))
@@ -174,9 +176,23 @@ def nearest(
                 found.append(pd.DataFrame({"query_id": ids[i], "vec_id": ids[v][best], "score": np.sqrt(gap[best])}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
-    finds = placed.groupBy("range", "part").applyInPandas(search, "query_id long, vec_id long, score double").distinct()
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return finds.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    def ranked(placed: DataFrame) -> DataFrame:
+        finds = placed.groupBy("range", "part").applyInPandas(search, "query_id long, vec_id long, score double").distinct()
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+        return finds.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    found = materialize(ranked(placed), f"{work}/found")
+    full = found.where(F.col("rank") == k).select("query_id")
+    short = stored.where("is_query").join(full, F.col("vec_id") == F.col("query_id"), "left_anti")
+    if short.isEmpty():
+        return found
+    parts = -(-bounds["n"] // TASK_VECTORS) or 1
+    every = F.sequence(F.lit(0), F.lit(parts - 1))
+    one = F.array(F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
+    rows = short.unionByName(stored.where(~F.col("is_query"))).select(
+        "vec_id", "vector", "is_query", F.lit(0).alias("range"), F.explode(F.when(F.col("is_query"), every).otherwise(one)).alias("part")
+    )
+    return found.join(full, "query_id", "left_semi").unionByName(ranked(rows))
 
 
 def neighbour_report(spark: SparkSession, warehouse: str, every: int = 100) -> DataFrame:

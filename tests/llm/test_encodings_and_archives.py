@@ -61,6 +61,13 @@ def test_archive_ranges_give_each_record_once(spark, scratch, range_bytes):
         assert first != i or bytes(got[i].payload) == (h or "").encode()
 
 
+def test_few_vectors_are_all_neighbours(spark):
+    rows = [(i, np.random.default_rng(i).normal(size=16).tolist()) for i in range(6)]
+    frame = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    got = {(r.query_id, r.vec_id) for r in neighbours.nearest(frame, frame).collect()}
+    assert got == {(a, b) for a in range(6) for b in range(6) if a != b}
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(2)
     vectors = [(i, rng.normal(size=16).tolist()) for i in range(1500)]
