@@ -11,10 +11,10 @@ from nbflow.functions.text import path_segment
 from nbflow.operators import model as nb
 from nbflow.operators.sketches import heavy_hitters
 from nbflow.plans.common import fresh_dir, training_documents
-from nbflow.plans.stage_jobs import read_document_counts, read_token_counts, save_model
+from nbflow.plans.saved_jobs import load_saved_model
+from nbflow.plans.stage_jobs import save_model
 from nbflow.sources import stage_files as sf
 from nbflow.sources.incoming import current_versions
-from nbflow.sources.stage_lines import saved_model_tables
 from nbflow.sources.tables import read_table
 
 # Files listed at or after this instant are the "new" files of an incremental update.
@@ -164,12 +164,6 @@ def _new_documents(spark: SparkSession, warehouse: str, cutoff: str, text: bool
     return docs.where(F.unix_micros("listed_at") >= int(since.timestamp() * 1_000_000))
 
 
-def _saved_model(spark: SparkSession, warehouse: str) -> tuple[DataFrame, DataFrame]:
-    return saved_model_tables(
-        read_table(spark, warehouse, "model_class_lines"), read_table(spark, warehouse, "model_token_lines")
-    )
-
-
 def merge_counts(saved: DataFrame, delta: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Add ``delta`` to ``saved`` per key: an aggregation over the union, so
     it is one shuffle whatever the overlap."""
@@ -183,11 +177,11 @@ def update_class_counts_incrementally(
 ) -> DataFrame:
     """Add the documents of newly listed training files to a saved model's
     document counts, and store the merged counts as the new saved counts."""
-    saved, _ = _saved_model(spark, warehouse)
+    saved = load_saved_model(spark, warehouse).class_counts
     merged = merge_counts(saved, nb.class_doc_counts(_new_documents(spark, warehouse, cutoff, text=False)), ["label"], "n_docs")
     target = out_dir or fresh_dir(spark, "class_counts")
     sf.save_stage(sf.document_count_lines(merged), target)
-    return read_document_counts(spark, target)
+    return sf.read_document_counts(spark, target)
 
 
 def update_token_counts_incrementally(
@@ -196,14 +190,14 @@ def update_token_counts_incrementally(
     """Add the token counts of newly listed training files to a saved model's
     token counts (new pairs inserted, existing ones increased). The merged
     counts replace the saved ones; the cutoff is recorded beside them."""
-    _, saved = _saved_model(spark, warehouse)
+    saved = load_saved_model(spark, warehouse).token_counts
     delta = nb.class_token_counts(_new_documents(spark, warehouse, cutoff))
     target = out_dir or fresh_dir(spark, "token_counts")
     sf.save_stage(sf.token_count_lines(merge_counts(saved, delta, ["label", "token"], "n")), f"{target}/counts")
     spark.createDataFrame(
         [(cutoff, dt.datetime.now(dt.timezone.utc).isoformat())], "cutoff string, merged_at string"
     ).write.mode("overwrite").json(f"{target}/cutoff")
-    return read_token_counts(spark, f"{target}/counts")
+    return sf.read_token_counts(spark, f"{target}/counts")
 
 
 def remove_documents_from_model(
@@ -222,7 +216,7 @@ def remove_documents_from_model(
     rest = merge_counts(full, gone, ["label", "token"], "n").where(F.col("n") > 0)
     target = (out_dir or fresh_dir(spark, "reduced_model")).rstrip("/")
     save_model(classes, rest, target)
-    return read_token_counts(spark, f"{target}/output2")
+    return sf.read_token_counts(spark, f"{target}/output2")
 
 
 def fold_feedback_into_model(spark: SparkSession, warehouse: str) -> DataFrame:

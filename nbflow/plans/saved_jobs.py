@@ -12,7 +12,13 @@ from nbflow.operators import scoring as sc
 from nbflow.plans.common import fresh_dir, materialize, stored_model, test_documents
 from nbflow.sources import stage_files as sf
 from nbflow.sources.incoming import current_versions
-from nbflow.sources.stage_lines import load_predictions, prediction_line_status, saved_model_line_status
+from nbflow.sources.stage_lines import (
+    load_predictions,
+    prediction_line_status,
+    read_stage_lines,
+    saved_model_line_status,
+    saved_model_tables,
+)
 from nbflow.sources.tables import read_table
 
 
@@ -33,17 +39,22 @@ def validate_saved_model(spark: SparkSession, warehouse: str, quarantine_dir: st
     return judged.select("line_id", "kind", "status")
 
 
-def load_saved_model(spark: SparkSession, warehouse: str, quarantine_dir: str | None = None) -> nb.NaiveBayesModel:
-    """The saved model from its valid lines; invalid lines are quarantined."""
-    judged = materialize(saved_model_status(spark, warehouse), fresh_dir(spark, "model_line_status"))
+def load_model_lines(
+    class_lines: DataFrame, token_lines: DataFrame, quarantine_dir: str | None = None
+) -> nb.NaiveBayesModel:
+    """The model that the valid lines of its count files hold. Lines that are
+    neither valid, copies nor from bookkeeping files go to a quarantine table."""
+    spark = class_lines.sparkSession
+    judged = materialize(saved_model_line_status(class_lines, token_lines), fresh_dir(spark, "model_line_status"))
     judged.where(~F.col("status").isin("ok", "skipped", "duplicate")).write.mode("overwrite").parquet(
         quarantine_dir or fresh_dir(spark, "quarantined_model_lines")
     )
-    ok = judged.where(F.col("status") == "ok")
-    return nb.NaiveBayesModel(
-        ok.where(F.col("kind") == "class").select("label", F.col("n").alias("n_docs")),
-        ok.where(F.col("kind") == "token").select("label", "token", "n"),
-    )
+    return nb.NaiveBayesModel(*saved_model_tables(judged))
+
+
+def load_saved_model(spark: SparkSession, warehouse: str, quarantine_dir: str | None = None) -> nb.NaiveBayesModel:
+    """The saved model of the warehouse's line tables."""
+    return load_model_lines(*_model_lines(spark, warehouse), quarantine_dir)
 
 
 def load_saved_token_counts(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -159,6 +170,32 @@ def predict_with_saved_model(spark: SparkSession, warehouse: str, output_dir: st
     return pred.select("doc_id", "label", "predicted", "log_score")
 
 
+def run_from_folders(
+    spark: SparkSession,
+    class_count_dir: str,
+    token_count_dir: str,
+    documents: DataFrame,
+    output_dir: str,
+    report_dir: str | None = None,
+    quarantine_dir: str | None = None,
+) -> DataFrame:
+    """Classify ``documents`` with a model that lies in two folders of count
+    files, and report on the predictions.
+
+    The predictions replace the folder ``output_dir`` as lines
+    ``label⇥doc_name⇥predicted⇥score``, one for each document, and are read back
+    from there, both for the report, a table in ``report_dir``, and for the
+    result ``(label, doc_name, predicted, log_score)``. A model without any
+    class that has both documents and tokens predicts nothing and saves no line."""
+    lines = [read_stage_lines(spark, folder) for folder in (class_count_dir, token_count_dir)]
+    model = stored_model(load_model_lines(*lines, quarantine_dir), fresh_dir(spark, "saved_model"))
+    predictions = sc.classify(model, documents, ("doc_id", "label", "doc_name")).where("predicted IS NOT NULL")
+    sf.save_stage(sf.prediction_lines(predictions), output_dir)
+    saved = sf.read_predictions(spark, output_dir)
+    ev.classification_report(saved).write.mode("overwrite").parquet(report_dir or fresh_dir(spark, "report"))
+    return saved
+
+
 def evaluate_saved_model_on_test(spark: SparkSession, warehouse: str) -> DataFrame:
     """Report of the saved model's predictions on the test tree."""
     model = stored_model(load_saved_model(spark, warehouse), fresh_dir(spark, "saved_model"))

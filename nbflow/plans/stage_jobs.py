@@ -26,9 +26,9 @@ from nbflow.operators import model as nb
 from nbflow.operators import scoring as sc
 from nbflow.sources import stage_files as sf
 from nbflow.sources.corpus import corpus_documents
-from nbflow.sources.stage_lines import saved_model_tables
 from nbflow.sources.tables import read_table
 from nbflow.plans.common import fresh_dir, stored_model, test_documents, training_documents
+from nbflow.plans.saved_jobs import load_saved_model
 
 STAGES = ("output1", "output2", "output3", "output4", "report")
 
@@ -56,7 +56,7 @@ def count_class_documents(spark: SparkSession, warehouse: str, output_dir: str |
     counts = nb.class_doc_counts(training_documents(spark, warehouse, text=False))
     target = output_dir or fresh_dir(spark, "output1")
     sf.save_stage(sf.document_count_lines(counts), target)
-    return read_document_counts(spark, target)
+    return sf.read_document_counts(spark, target)
 
 
 def count_class_tokens(spark: SparkSession, warehouse: str, output_dir: str | None = None) -> DataFrame:
@@ -64,7 +64,7 @@ def count_class_tokens(spark: SparkSession, warehouse: str, output_dir: str | No
     counts = nb.class_token_counts(training_documents(spark, warehouse))
     target = output_dir or fresh_dir(spark, "output2")
     sf.save_stage(sf.token_count_lines(counts), target)
-    return read_token_counts(spark, target)
+    return sf.read_token_counts(spark, target)
 
 
 def prepare_test_documents(spark: SparkSession, warehouse: str, output_dir: str | None = None) -> DataFrame:
@@ -78,26 +78,6 @@ def prepare_test_documents(spark: SparkSession, warehouse: str, output_dir: str
     return stored
 
 
-def _read_counts(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
-    """Fields of tab-separated lines, the last a count; others fail the read."""
-    fields, count = F.split("value", "\t", -1), F.try_element_at(F.split("value", "\t", -1), F.lit(-1))
-    good = (F.size(fields) == len(names)) & count.rlike(r"^[0-9]+\z")
-    checked = F.when(good, fields).otherwise(F.raise_error(F.concat(F.lit("malformed line: "), "value")))
-    lines = spark.read.text(path, lineSep="\n").select(checked.alias("f"))
-    texts = [F.col("f")[i].alias(name) for i, name in enumerate(names[:-1])]
-    return lines.select(*texts, F.col("f")[len(names) - 1].cast("long").alias(names[-1]))
-
-
-def read_document_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Typed rows of a document-count folder; a malformed line fails the read."""
-    return _read_counts(spark, path, ["label", "n_docs"])
-
-
-def read_token_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Typed rows of a token-count folder; a malformed line fails the read."""
-    return _read_counts(spark, path, ["label", "token", "n"])
-
-
 def save_model(class_counts: DataFrame, token_counts: DataFrame, path: str) -> None:
     """Write a model's ``output1`` and ``output2`` under ``path``. Both replace
     an earlier model at once, so readers never see half of each."""
@@ -156,7 +136,7 @@ def run_stages(
         lambda p: _write_rows(prepared_documents(test_docs), p),
         resume,
     )
-    model = nb.NaiveBayesModel(read_document_counts(spark, out["output1"]), read_token_counts(spark, out["output2"]))
+    model = nb.NaiveBayesModel(sf.read_document_counts(spark, out["output1"]), sf.read_token_counts(spark, out["output2"]))
     prepared = spark.read.parquet(out["output3"])
     _write_or_reuse(
         spark,
@@ -207,7 +187,7 @@ def legacy_stage_files(spark: SparkSession, warehouse: str, run_dir: str | None
     prepared = prepared_documents(test_docs)
     sf.save_stage(sf.prepared_document_lines(prepared), f"{target}/output3", True)
     model = nb.NaiveBayesModel(
-        read_document_counts(spark, f"{target}/output1"), read_token_counts(spark, f"{target}/output2")
+        sf.read_document_counts(spark, f"{target}/output1"), sf.read_token_counts(spark, f"{target}/output2")
     )
     pred = sc.classify(model, prepared, ("doc_id", "label", "doc_name")).where(F.col("predicted").isNotNull())
     sf.save_stage(sf.prediction_lines(pred), f"{target}/output4", True)
@@ -223,9 +203,7 @@ def retrain_and_promote_model(spark: SparkSession, warehouse: str, model_dir: st
     micro F1 on the test tree is higher (or the saved one's is NaN).
     Promotion writes both count folders (``output1``, ``output2``) under
     ``model_dir``; otherwise nothing is written."""
-    saved_classes, saved_tokens = saved_model_tables(
-        read_table(spark, warehouse, "model_class_lines"), read_table(spark, warehouse, "model_token_lines")
-    )
+    saved = load_saved_model(spark, warehouse)
     test_docs = test_documents(spark, warehouse)
     train_docs = training_documents(spark, warehouse)
     fresh = stored_model(nb.train(train_docs), fresh_dir(spark, "candidate_model"))
@@ -234,7 +212,7 @@ def retrain_and_promote_model(spark: SparkSession, warehouse: str, model_dir: st
         row = ev.micro_average(ev.confusion_counts(sc.classify(model, test_docs))).first()
         return float("nan") if row is None or row["f1"] is None else float(row["f1"])
 
-    current = micro_f1(nb.NaiveBayesModel(saved_classes, saved_tokens))
+    current = micro_f1(saved)
     candidate = micro_f1(fresh)
     promoted = (candidate > current) or (current != current and candidate == candidate)
     if promoted:

@@ -113,3 +113,34 @@ def save_stage(lines: DataFrame, path: str, sorted_output: bool = False) -> None
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """All lines of the data files of a stage folder (hidden files skipped)."""
     return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def _read_fields(spark: SparkSession, path: str, schema: list[tuple[str, str]], pattern: str) -> DataFrame:
+    """Fields of tab-separated lines as ``save_stage`` writes them. A line with
+    another number of fields, or a last one unlike ``pattern``, fails the read."""
+    fields = F.split("value", "\t", -1)
+    good = (F.size(fields) == len(schema)) & F.try_element_at(fields, F.lit(-1)).rlike(pattern)
+    checked = F.when(good, fields).otherwise(F.raise_error(F.concat(F.lit("malformed line: "), "value")))
+    lines = spark.read.text(path, lineSep="\n").select(checked.alias("f"))
+    return lines.select(*[F.col("f")[i].cast(kind).alias(name) for i, (name, kind) in enumerate(schema)])
+
+
+_COUNT = r"^[0-9]+\z"
+_SCORE = r"^(?:-?[0-9.]+(?:E-?[0-9]+)?|NaN|-?Infinity)\z"
+
+
+def read_document_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Typed rows of a document-count folder; a malformed line fails the read."""
+    return _read_fields(spark, path, [("label", "string"), ("n_docs", "long")], _COUNT)
+
+
+def read_token_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Typed rows of a token-count folder; a malformed line fails the read."""
+    return _read_fields(spark, path, [("label", "string"), ("token", "string"), ("n", "long")], _COUNT)
+
+
+def read_predictions(spark: SparkSession, path: str) -> DataFrame:
+    """Typed rows of a prediction folder, one for each line, equal ones
+    included; a malformed line fails the read."""
+    texts = [(name, "string") for name in ("label", "doc_name", "predicted")]
+    return _read_fields(spark, path, [*texts, ("log_score", "double")], _SCORE)

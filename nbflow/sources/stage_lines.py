@@ -1,8 +1,8 @@
 """Saved stage files, seen line by line.
 
 A stage folder holds tab-separated text part files. Any reader of such a
-folder sees a *line table*: ``line_id`` (unique), ``file_path``, ``line_no``
-(1-based within the file) and ``line`` (without its line end).
+folder sees a *line table*: ``line_id`` (unique), ``file_path`` and ``line``
+(without its line end).
 ``read_stage_lines`` builds that table from a folder; the functions below
 judge each line and turn the good ones into typed rows.
 
@@ -37,27 +37,27 @@ from nbflow.functions.text import doc_name_of, is_hidden_name
 _UNSIGNED_INT = r"^[0-9]+\z"
 _DECIMAL = r"^(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?(?:NaN|Infinity))\z"
 
+# Hadoop's plain local file system, which does not look for checksum files.
+_NO_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
-def read_stage_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file under ``folder`` as a line table.
 
-    Spark leaves out files whose name starts with '.' or '_'. Line order
-    within a file is recovered from the scan order, one file per task."""
-    raw = (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(folder)
-        .select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.monotonically_increasing_id().alias("scan_pos"),
-            F.col("value").alias("line"),
-        )
-    )
-    w = Window.partitionBy("file_path").orderBy("scan_pos")
-    return raw.select(
-        F.xxhash64("file_path", "scan_pos").alias("line_id"),
-        F.url_decode(F.regexp_replace("file_path", r"\+", "%2B")).alias("file_path"),
-        F.row_number().over(w).cast("long").alias("line_no"),
-        "line",
+def read_stage_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``(line_id, file_path, line)``: every line of every file under ``folder``.
+
+    Lines end at LF, CRLF or a lone CR and are otherwise kept as they are,
+    quotes, backslashes and NUL characters included; only a byte order mark at
+    the very start of a file is dropped. Files whose name starts with '.' or
+    '_' are no data, and checksum files that were copied along with a folder are
+    not consulted. A large file is read by several tasks. ``line_id`` follows
+    the order of the lines within a part of a file."""
+    lines = spark.read.options(recursiveFileLookup=True, **_NO_CHECKSUMS).text(folder)
+    return lines.select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.url_decode(F.regexp_replace("_metadata.file_path", r"\+", "%2B")).alias("file_path"),
+        F.col("value").alias("line"),
     )
 
 
@@ -133,13 +133,13 @@ def saved_model_line_status(class_lines: DataFrame, token_lines: DataFrame) -> D
     return judged_valid.unionByName(invalid)
 
 
-def saved_model_tables(class_lines: DataFrame, token_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The saved model's ``(label, n_docs)`` and ``(label, token, n)`` tables,
-    from its ``ok`` lines only. Lines that write one count differently, such as
-    3 and 03, give one row."""
-    status = saved_model_line_status(class_lines, token_lines).where(F.col("status") == "ok")
-    class_counts = status.where(F.col("kind") == "class").select("label", F.col("n").alias("n_docs")).distinct()
-    token_counts = status.where(F.col("kind") == "token").select("label", "token", "n").distinct()
+def saved_model_tables(status: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The saved model's ``(label, n_docs)`` and ``(label, token, n)`` tables
+    from judged lines (``saved_model_line_status``): the ``ok`` ones only. Lines
+    that write one count differently, such as 3 and 03, give one row."""
+    ok = status.where(F.col("status") == "ok")
+    class_counts = ok.where(F.col("kind") == "class").select("label", F.col("n").alias("n_docs")).distinct()
+    token_counts = ok.where(F.col("kind") == "token").select("label", "token", "n").distinct()
     return class_counts, token_counts
 
 
