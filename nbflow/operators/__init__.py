@@ -24,7 +24,6 @@ from nbflow.operators.model import (
 from nbflow.operators.scoring import (
     class_posteriors,
     predict,
-    prediction_margin,
     score_documents,
     top_k_candidates,
 )
@@ -44,7 +43,6 @@ __all__ = [
     "macro_average",
     "micro_average",
     "predict",
-    "prediction_margin",
     "score_documents",
     "token_frequencies",
     "token_likelihoods",

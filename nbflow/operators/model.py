@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nbflow.functions.text import token_array
@@ -38,11 +38,21 @@ def _keys(key: str | None) -> list[str]:
 
 @dataclass(frozen=True)
 class NaiveBayesModel:
-    """The two count tables of a model, optionally keyed by a model column."""
+    """The two count tables of a model, optionally keyed by a model column.
+
+    ``terms`` may hold the model's stored ``candidate_terms``, a row for each
+    class, which are otherwise taken from the counts at every use.
+
+    Keyed models that differ little can share one token table: ``seen_count``
+    is then a token's count in a class as the model of a document's key has it,
+    an expression over that key and the columns of ``token_counts``, and
+    ``terms`` are given by key."""
 
     class_counts: DataFrame
     token_counts: DataFrame
     key: str | None = None
+    terms: DataFrame | None = None
+    seen_count: Column | None = None
 
     def save(self, path: str) -> None:
         """Write both tables as Parquet under ``path`` (replacing them)."""
@@ -63,14 +73,15 @@ def token_occurrences(documents: DataFrame, carry: tuple[str, ...] = ("doc_id",
 
 def token_frequencies(documents: DataFrame, carry: tuple[str, ...] = ("doc_id", "label")) -> DataFrame:
     """``(carry..., n_tokens, token, tf)``: distinct tokens of each document
-    with their counts; a document without tokens keeps one row with a NULL
-    token and tf 0, so that it is still scored.
+    with their counts, and one row with a NULL token and tf 0, which stands for
+    the document itself.
 
     The per-document aggregation completes map-side: all occurrences of a
     document come from one row of one task."""
     toks = documents.select(*carry, token_array("text").alias("toks"))
+    itself = F.array(F.lit(None).cast("string"))
     exploded = toks.select(
-        *carry, F.size("toks").cast("long").alias("n_tokens"), F.explode_outer("toks").alias("token")
+        *carry, F.size("toks").cast("long").alias("n_tokens"), F.explode(F.concat("toks", itself)).alias("token")
     )
     return exploded.groupBy(*carry, "n_tokens", "token").agg(F.count("token").alias("tf"))
 
@@ -95,7 +106,7 @@ def train_frequencies(tf: DataFrame, doc_cols: tuple[str, ...], key: str | None
     (``token_frequencies`` output carrying ``label`` and ``doc_cols``)."""
     ks = _keys(key)
     labelled = tf.where(F.col("label").isNotNull())
-    docs = labelled.select(*ks, *doc_cols, "label").distinct()
+    docs = labelled.where(F.col("token").isNull()).select(*ks, *doc_cols, "label").distinct()
     class_counts = docs.groupBy(*ks, "label").agg(F.count(F.lit(1)).alias("n_docs"))
     token_counts = (
         labelled.where(F.col("token").isNotNull())
@@ -157,18 +168,47 @@ def unseen_likelihoods(token_counts: DataFrame, key: str | None = None) -> DataF
     )
 
 
-def candidate_terms(model: NaiveBayesModel) -> DataFrame:
-    """Per candidate class: ``(candidate, log_prior, log_denominator)``.
+def class_terms(class_counts: DataFrame, denominators: DataFrame, key: str | None = None) -> DataFrame:
+    """Per candidate class: ``(candidate, log_prior, log_denominator)``, from
+    the document count and the smoothing denominator of each label.
 
     N sums every class count, including classes without tokens; only classes
     with both a count and tokens are candidates."""
-    key = model.key
-    priors = class_priors(model.class_counts, key)
-    den = class_denominators(model.token_counts, key)
-    return priors.join(den, [*_keys(key), "label"]).select(
+    return class_priors(class_counts, key).join(denominators, [*_keys(key), "label"]).select(
         *_keys(key),
         F.col("label").alias("candidate"),
         # A class saved with zero documents can never win: ln 0 = -infinity.
         F.when(F.col("prior") > 0, F.ln("prior")).otherwise(F.lit(float("-inf"))).alias("log_prior"),
         F.ln("denominator").alias("log_denominator"),
     )
+
+
+def candidate_terms(model: NaiveBayesModel) -> DataFrame:
+    """The ``class_terms`` of a model."""
+    if model.terms is not None:
+        return model.terms
+    return class_terms(model.class_counts, class_denominators(model.token_counts, model.key), model.key)
+
+
+def leave_one_out(per_fold: NaiveBayesModel, folds: int) -> NaiveBayesModel:
+    """Models for the folds 0 to ``folds`` - 1, each trained on all others.
+
+    ``per_fold`` holds the counts of each fold by itself. The models share one
+    table of total counts, from which a document's own fold is subtracted when
+    it is scored."""
+    key = per_fold.key
+    own = F.map_from_entries(F.collect_list(F.struct(key, "n")))
+    totals = per_fold.token_counts.groupBy("label", "token").agg(F.sum("n").cast("long").alias("n"), own.alias("own"))
+
+    def left(fold: Column) -> Column:
+        return F.col("n") - F.coalesce(F.try_element_at("own", fold), F.lit(0))
+
+    sums = totals.groupBy("label").agg(
+        *[(F.sum(left(F.lit(f))) + F.count_if(left(F.lit(f)) > 0)).cast("long").alias(f"d{f}") for f in range(folds)]
+    )
+    by_fold = F.array(*[F.struct(F.lit(f).alias(key), F.col(f"d{f}").alias("denominator")) for f in range(folds)])
+    denominators = sums.select("label", F.inline(by_fold)).where(F.col("denominator") > 0)
+    others = F.explode(F.array_remove(F.array(*[F.lit(f) for f in range(folds)]), F.col(key))).alias(key)
+    class_counts = per_fold.class_counts.select(others, "label", "n_docs").groupBy(key, "label")
+    class_counts = class_counts.agg(F.sum("n_docs").cast("long").alias("n_docs"))
+    return NaiveBayesModel(class_counts, totals, key, class_terms(class_counts, denominators, key), left(F.col(key)))

@@ -8,8 +8,13 @@ ln(0 + 1) = 0, it equals the sparse form
     score(d, c) = ln prior(c) - L_d ln D_c + sum_{w in d, n_cw > 0} tf_dw ln(n_cw + 1)
 
 where L_d counts all token occurrences of d, known or not. Only seen
-(token, class) pairs are joined; the per-class base term is added once per
-document, from an array of all classes, so no cartesian product is planned.
+(token, class) pairs are joined.
+
+Prediction does not need the scores of all classes either. A class that shares
+no token with a document scores a straight line in L_d, and every other class
+scores above its line. So the best class is one that shares a token, or lies
+on the upper envelope of all lines: a handful of classes however many there
+are, found once for a model.
 """
 
 from __future__ import annotations
@@ -21,15 +26,81 @@ from nbflow.operators.model import NaiveBayesModel, _keys, candidate_terms, clas
 
 
 def _terms(model: NaiveBayesModel) -> Column:
-    """All candidate terms as one array, or for a keyed model a map from the
-    key (as a string) to its array: a scalar subquery, so the class list stays
-    on the executors and documents need no join to meet it."""
-    terms = candidate_terms(model)
+    """All candidate terms as one array, for scores that list every class."""
+    return _of_model(candidate_terms(model), model.key)
+
+
+def _of_model(terms: DataFrame, key: str | None) -> Column:
+    """The terms of a document's model as an array column. It is a scalar
+    subquery, whose value Spark fetches once and hands to all tasks, so that
+    documents need no join to meet it."""
     entry = F.struct("candidate", "log_prior", "log_denominator")
-    if model.key is None:
+    if key is None:
         return terms.agg(F.collect_list(entry)).scalar()
-    by_key = terms.groupBy(F.col(model.key).cast("string").alias("k")).agg(F.collect_list(entry).alias("terms"))
-    return by_key.agg(F.map_from_entries(F.collect_list(F.struct("k", "terms")))).scalar()
+    by_key = terms.groupBy(F.col(key).cast("string").alias("k")).agg(F.collect_list(entry).alias("terms"))
+    models = by_key.agg(F.map_from_entries(F.collect_list(F.struct("k", "terms")))).scalar()
+    return F.try_element_at(models, F.col(key).cast("string"))
+
+
+# Groups of classes whose envelopes are found side by side, then merged.
+_ENVELOPE_GROUPS = 64
+_LINE = "array<struct<start:double,log_denominator:double,log_prior:double,candidate:string>>"
+
+
+def _envelope(lines: Column) -> Column:
+    """Those of the lines ``log_prior - n * log_denominator`` that are highest
+    for some n >= 1, or so close to it that rounding may decide.
+
+    The lines come steepest first. Each new one is the highest from some n on:
+    it replaces the lines that only start to lead where it is above them."""
+
+    def height(line: Column, n: Column) -> Column:
+        return line["log_prior"] - n * line["log_denominator"]
+
+    def add(found: Column, line: Column) -> Column:
+        def stays(old: Column) -> Column:
+            old_height = height(old, old["start"])
+            return height(line, old["start"]) <= old_height + 1e-9 * (1 + F.abs(old_height))
+
+        kept = F.filter(found, stays)
+        last = F.try_element_at(kept, F.lit(-1))
+        parallel = last["log_denominator"] == line["log_denominator"]
+        meets = (last["log_prior"] - line["log_prior"]) / (last["log_denominator"] - line["log_denominator"])
+        start = F.when(last.isNull(), F.lit(1.0)).otherwise(F.greatest(last["start"], meets))
+        new = F.struct(start.alias("start"), line["log_denominator"], line["log_prior"], line["candidate"])
+        return F.when(parallel, kept).otherwise(F.concat(kept, F.array(new)))
+
+    return F.aggregate(F.sort_array(lines, asc=False), F.array().cast(_LINE), add)
+
+
+def _leading(terms: DataFrame, ks: list[str]) -> DataFrame:
+    """The terms on the envelope, and those of the class that wins documents
+    without tokens."""
+    # Of classes with one line, the smallest label wins every tie.
+    lines = terms.groupBy(*ks, "log_denominator", "log_prior").agg(F.min("candidate").alias("candidate"))
+    line = F.struct("log_denominator", "log_prior", "candidate")
+    rising = lines.where(F.col("log_prior") > float("-inf"))
+    group = F.pmod(F.xxhash64("candidate"), F.lit(_ENVELOPE_GROUPS)).alias("_group")
+    for by in ([*ks, group], ks):
+        rising = rising.groupBy(*by).agg(_envelope(F.collect_list(line)).alias("lines")).select(*ks, F.inline("lines"))
+    empty = lines.groupBy(*ks).agg(
+        F.min(F.struct((-F.col("log_prior")).alias("neg"), "candidate", "log_prior", "log_denominator")).alias("b")
+    )
+    return rising.select(*terms.columns).unionByName(empty.select(*ks, "b.*").select(*terms.columns)).distinct()
+
+
+def leading_classes(model: NaiveBayesModel, places: int = 1) -> DataFrame:
+    """``(candidate, log_prior, log_denominator)`` of the classes that can be
+    among the first ``places`` of a document without sharing a token with it.
+
+    Whoever is second is first once the leading classes are gone."""
+    ks = _keys(model.key)
+    rest = candidate_terms(model)
+    found = _leading(rest, ks)
+    for _ in range(places - 1):
+        rest = rest.join(found.select(*ks, "candidate"), [*ks, "candidate"], "left_anti")
+        found = found.unionByName(_leading(rest, ks))
+    return found
 
 
 def score_documents(
@@ -55,30 +126,26 @@ def score_frequencies(
     returns them (``carry..., n_tokens, token, tf``; NULL token for a
     document without tokens). Store that table once when it feeds several
     steps, so the text is tokenised only once."""
-    return _score(model, tf, carry).where(F.col("candidate").isNotNull())
-
-
-def _score(model: NaiveBayesModel, tf: DataFrame, carry: tuple[str, ...]) -> DataFrame:
-    """Scores, with one row without a candidate for each document whose model
-    has none."""
-    key = model.key
-    ks = _keys(key)
-    cols = (*ks, *carry)
-    weights = model.token_counts.join(
-        candidate_terms(model).select(*ks, F.col("candidate").alias("label")), [*ks, "label"], "left_semi"
-    ).select(*ks, F.col("label").alias("candidate"), "token", F.ln(F.col("n") + 1).alias("w"))
-    seen = tf.join(weights, [*ks, "token"]).select(
-        *cols, "candidate", (F.col("tf") * F.col("w")).alias("part")
-    )
-
-    per_doc = tf.select(*cols, "n_tokens").distinct().withColumn("_terms", _terms(model))
-    cand = F.col("_terms") if key is None else F.try_element_at("_terms", F.col(key).cast("string"))
-    base = per_doc.select(*cols, "n_tokens", F.explode_outer(cand).alias("c")).select(
+    cols = (*_keys(model.key), *carry)
+    per_doc = tf.where(F.col("token").isNull()).select(*cols, "n_tokens", F.explode(_terms(model)).alias("c"))
+    base = per_doc.select(
         *cols,
         F.col("c.candidate").alias("candidate"),
         (F.col("c.log_prior") - F.col("n_tokens") * F.col("c.log_denominator")).alias("part"),
     )
-    return base.unionByName(seen).groupBy(*cols, "candidate").agg(F.sum("part").alias("log_score"))
+    terms = candidate_terms(model).select(*_keys(model.key), "candidate")
+    seen = _seen_parts(model, tf, cols).join(terms, [*_keys(model.key), "candidate"], "left_semi")
+    parts = base.unionByName(seen.select(*cols, "candidate", "part"))
+    return parts.groupBy(*cols, "candidate").agg(F.sum("part").alias("log_score"))
+
+
+def _seen_parts(model: NaiveBayesModel, tf: DataFrame, cols: tuple[str, ...]) -> DataFrame:
+    """``(cols..., n_tokens, candidate, part)``: for each document and class that
+    share tokens, the sum over those tokens."""
+    count, on = (F.col("n"), [*_keys(model.key), "token"]) if model.seen_count is None else (model.seen_count, ["token"])
+    met = tf.join(model.token_counts.withColumnRenamed("label", "candidate"), on)
+    weighed = met.select(*cols, "n_tokens", "candidate", "tf", count.alias("_count")).where(F.col("_count") > 0)
+    return weighed.groupBy(*cols, "n_tokens", "candidate").agg(F.sum(F.col("tf") * F.ln(F.col("_count") + 1)).alias("part"))
 
 
 def _best(scores: DataFrame, group: list[str]) -> DataFrame:
@@ -108,7 +175,61 @@ def classify_frequencies(
     model: NaiveBayesModel, tf: DataFrame, carry: tuple[str, ...] = ("doc_id", "label")
 ) -> DataFrame:
     """``classify`` from stored per-document token counts."""
-    return predict(_score(model, tf, carry), carry, model.key)
+    cols = (*_keys(model.key), *carry)
+    contenders = _contenders(model, tf, cols, 1).select(*cols, F.col("first")[0].alias("b"))
+    best = contenders.groupBy(*cols).agg(F.min("b").alias("b"))
+    return best.select(*cols, F.col("b.candidate").alias("predicted"), (-F.col("b.neg")).alias("log_score"))
+
+
+def _contenders(model: NaiveBayesModel, tf: DataFrame, cols: tuple[str, ...], places: int) -> DataFrame:
+    """``(cols..., first)``: arrays of ``(neg, candidate)``, smallest first, that
+    together hold each document's best ``places`` classes.
+
+    There is a row for each class that a document shares a token with, and one
+    for the document itself with the best of the ``leading_classes``, which may
+    name such a class once more, below its true score."""
+    ks = _keys(model.key)
+
+    def ranked(log_prior: Column, log_denominator: Column, part: Column, candidate: Column) -> Column:
+        score = log_prior - F.col("n_tokens") * log_denominator + part
+        return F.struct((-score).alias("neg"), candidate.alias("candidate"))
+
+    seen = _seen_parts(model, tf, cols).join(candidate_terms(model), [*ks, "candidate"])
+    terms = [F.col(c) for c in ("log_prior", "log_denominator", "part", "candidate")]
+    leading = F.transform(
+        "_leading", lambda c: ranked(c["log_prior"], c["log_denominator"], F.lit(0.0), c["candidate"])
+    )
+    # One row stands for each document. Its model may have no class at all.
+    documents = tf.where(F.col("token").isNull()).withColumn(
+        "_leading", _of_model(leading_classes(model, places), model.key)
+    )
+    first = F.slice(F.array_sort(leading), 1, places)
+    unshared = documents.select(*cols, F.coalesce(first, F.array(F.lit(None))).alias("first"))
+    return unshared.unionByName(seen.select(*cols, F.array(ranked(*terms)).alias("first")))
+
+
+def best_two(
+    model: NaiveBayesModel, tf: DataFrame, carry: tuple[str, ...] = ("doc_id", "label")
+) -> DataFrame:
+    """``(carry..., predicted, runner_up, log_score, margin)`` from per-document
+    token counts: the gap between a document's best and second-best class.
+    With one candidate, ``runner_up`` and ``margin`` are NULL."""
+    cols = (*_keys(model.key), *carry)
+    rows = _contenders(model, tf, cols, 2).select(*cols, F.explode("first").alias("c"))
+    # A class can be there twice, so the first three hold the best two.
+    order = Window.partitionBy(*cols).orderBy(F.col("c").asc_nulls_last())
+    top = rows.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= 3)
+    found = top.groupBy(*cols).agg(F.array_sort(F.collect_list("c")).alias("c"))
+    first = F.try_element_at("c", F.lit(1))
+    second = F.try_element_at(F.filter("c", lambda c: c["candidate"] != F.col("c")[0]["candidate"]), F.lit(1))
+    pair = found.select(*cols, first.alias("a"), second.alias("b"))
+    return pair.select(
+        *cols,
+        F.col("a.candidate").alias("predicted"),
+        F.col("b.candidate").alias("runner_up"),
+        (-F.col("a.neg")).alias("log_score"),
+        (F.col("b.neg") - F.col("a.neg")).alias("margin"),
+    )
 
 
 def ranked_candidates(scores: DataFrame, k: int, doc: str = "doc_id") -> DataFrame:
@@ -124,19 +245,6 @@ def top_k_candidates(scores: DataFrame, k: int = 3) -> DataFrame:
     return ranked_candidates(scores, k).select("doc_id", "rank", "candidate", "log_score")
 
 
-def prediction_margin(scores: DataFrame) -> DataFrame:
-    """``(doc_id, label, predicted, runner_up, margin)``: gap between the best
-    and second-best candidate; NULL runner-up and margin with one candidate."""
-    top2 = ranked_candidates(scores, 2)
-    first = F.col("rank") == 1
-    second = F.col("rank") == 2
-    return top2.groupBy("doc_id", "label").agg(
-        F.max(F.when(first, F.col("candidate"))).alias("predicted"),
-        F.max(F.when(second, F.col("candidate"))).alias("runner_up"),
-        (F.max(F.when(first, F.col("log_score"))) - F.max(F.when(second, F.col("log_score")))).alias("margin"),
-    )
-
-
 def class_posteriors(scores: DataFrame) -> DataFrame:
     """``(doc_id, candidate, posterior)``: softmax of the log scores per
     document, shifted by the document's best score so nothing underflows to
@@ -175,8 +283,7 @@ def explain_frequencies(model: NaiveBayesModel, doc_tf: DataFrame, k: int = 5) -
     The likelihoods of each token under the two classes come from two
     equi-joins with the token counts on (class, token); unseen pairs fall
     back to 1 / D_c."""
-    scores = score_frequencies(model, doc_tf.withColumn("label", F.lit(None).cast("string")))
-    margin = prediction_margin(scores).where(F.col("runner_up").isNotNull())
+    margin = best_two(model, doc_tf, ("doc_id",)).where(F.col("runner_up").isNotNull())
     tf = doc_tf.where(F.col("token").isNotNull())
     den = class_denominators(model.token_counts).select("label", F.ln("denominator").alias("log_den"))
     logp = model.token_counts.select("label", "token", F.ln(F.col("n") + 1).alias("log_n1"))

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nbflow.operators.model import NaiveBayesModel, train
+from nbflow.operators.model import NaiveBayesModel, candidate_terms, train
 from nbflow.sources.corpus import corpus_documents
 from nbflow.sources.tables import read_table
 
@@ -57,12 +58,14 @@ def test_documents(spark: SparkSession, warehouse: str, keep: tuple[str, ...] =
 
 
 def stored_model(model: NaiveBayesModel, path: str) -> NaiveBayesModel:
-    """Materialise both count tables of a model under ``path``."""
-    return NaiveBayesModel(
-        materialize(model.class_counts, f"{path}/class_counts"),
-        materialize(model.token_counts, f"{path}/token_counts"),
-        model.key,
+    """Materialise both count tables of a model under ``path``, and what each
+    class adds to a score."""
+    counts = replace(
+        model,
+        class_counts=materialize(model.class_counts, f"{path}/class_counts"),
+        token_counts=materialize(model.token_counts, f"{path}/token_counts"),
     )
+    return replace(counts, terms=materialize(candidate_terms(counts), f"{path}/terms"))
 
 
 def trained_model(spark: SparkSession, warehouse: str) -> NaiveBayesModel:

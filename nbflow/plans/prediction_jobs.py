@@ -98,7 +98,8 @@ def top_k_candidates(spark: SparkSession, warehouse: str, k: int = 3) -> DataFra
 
 def prediction_margin(spark: SparkSession, warehouse: str) -> DataFrame:
     """Gap between the best and second-best class of each test document."""
-    return sc.prediction_margin(test_scores(spark, warehouse))
+    found = sc.best_two(trained_model(spark, warehouse), test_frequencies(spark, warehouse))
+    return found.drop("log_score")
 
 
 def class_posteriors(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -122,10 +123,9 @@ def explain_predictions(spark: SparkSession, warehouse: str, k: int = 5) -> Data
 def accuracy_by_length(spark: SparkSession, warehouse: str) -> DataFrame:
     """Test accuracy per document-length bucket (tokens: 0, 1-9, 10-99,
     100-999, 1000+)."""
-    model = trained_model(spark, warehouse)
-    docs = test_documents(spark, warehouse)
-    pred = sc.classify(model, docs)
-    lengths = nb.token_frequencies(docs, ("doc_id",)).select("doc_id", "n_tokens").distinct()
+    tf = test_frequencies(spark, warehouse)
+    pred = sc.classify_frequencies(trained_model(spark, warehouse), tf)
+    lengths = tf.where(F.col("token").isNull()).select("doc_id", "n_tokens")
     n = F.col("n_tokens")
     bucket = (
         F.when(n == 0, "0").when(n < 10, "1-9").when(n < 100, "10-99").when(n < 1000, "100-999").otherwise("1000+")
@@ -148,33 +148,26 @@ def class_report_by_subtree(spark: SparkSession, warehouse: str) -> DataFrame:
     return ev.classification_report(pred, by=("subtree",))
 
 
-def kfold_cross_validation(spark: SparkSession, warehouse: str, folds: int = 5) -> DataFrame:
-    """k-fold cross-validation on the training tree (fold = file_id mod k).
+def held_out_predictions(tf: DataFrame, folds: int) -> DataFrame:
+    """``(fold, doc_id, label, predicted, log_score)`` of every document, by a
+    model of the documents in the other folds. ``tf`` holds the token counts of
+    the documents with their fold."""
+    per_fold = nb.train_frequencies(tf, ("doc_id",), key="fold")
+    model = stored_model(nb.leave_one_out(per_fold, folds), fresh_dir(tf.sparkSession, "fold_models"))
+    return sc.classify_frequencies(model, tf)
 
-    The training text is tokenised once into stored per-document token
-    counts. All k models come from one pass over them: counts are taken per
-    fold, and the model of fold f is the total minus fold f's own counts.
-    The k scorings then run as one keyed join over the same stored table."""
+
+def folded_frequencies(spark: SparkSession, warehouse: str, folds: int) -> DataFrame:
+    """Per-document token counts of the training tree, tokenised once and
+    stored, with each document's fold: its file_id mod ``folds``."""
     docs = training_documents(spark, warehouse).withColumn("fold", F.pmod("file_id", F.lit(folds)).cast("int"))
-    tf = materialize(nb.token_frequencies(docs, ("fold", "doc_id", "label")), fresh_dir(spark, "kfold_tokens"))
-    per_fold = nb.train_frequencies(tf, ("doc_id",), key="fold")
-    fold_ids = F.array(*[F.lit(i) for i in range(folds)])
+    return materialize(nb.token_frequencies(docs, ("fold", "doc_id", "label")), fresh_dir(spark, "fold_tokens"))
 
-    def leave_one_out(counts: DataFrame, keys: list[str], value: str) -> DataFrame:
-        # Each fold's counts go to the k-1 models that train on it.
-        spread = counts.select(F.explode(F.array_remove(fold_ids, F.col("fold"))).alias("fold"), *keys, value)
-        return spread.groupBy("fold", *keys).agg(F.sum(value).cast("long").alias(value))
 
-    model = stored_model(
-        nb.NaiveBayesModel(
-            leave_one_out(per_fold.class_counts, ["label"], "n_docs"),
-            leave_one_out(per_fold.token_counts, ["label", "token"], "n"),
-            key="fold",
-        ),
-        fresh_dir(spark, "kfold_models"),
-    )
-    pred = sc.classify_frequencies(model, tf)
-    return ev.classification_report(pred, by=("fold",))
+def kfold_cross_validation(spark: SparkSession, warehouse: str, folds: int = 5) -> DataFrame:
+    """Report of k-fold cross-validation on the training tree, by fold."""
+    predictions = held_out_predictions(folded_frequencies(spark, warehouse, folds), folds)
+    return ev.classification_report(predictions, by=("fold",))
 
 
 # Retraining points of the learning curve (UTC quarter starts).

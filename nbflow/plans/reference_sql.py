@@ -483,23 +483,30 @@ SELECT split, file_id, path, string_split(path, '/')[-2] AS label, n_listings,
 FROM judged"""
 
 
+def _counts_of(docs: str) -> str:
+    """Both count tables of a model trained on ``docs``."""
+    return f"""doc_counts AS (SELECT label, count(*) AS n_docs FROM {docs} GROUP BY label),
+token_counts AS (SELECT label, token, count(*) AS n FROM (SELECT label, unnest({TOKENS}) AS token FROM {docs}) GROUP BY label, token)"""
+
+
+def _fold_scoring(fold: int, folds: int) -> tuple[str, ...]:
+    """Documents of one fold, scored by a model of the others."""
+    return (
+        f"""fold_train AS (SELECT * FROM train_docs WHERE file_id % {folds} <> {fold}),
+fold_test AS (SELECT * FROM train_docs WHERE file_id % {folds} = {fold})""",
+        _counts_of("fold_train"),
+        _MODEL_TERMS,
+        _scores("fold_test"),
+    )
+
+
 def kfold_sql(folds: int = 5) -> str:
     """k-fold cross-validation: one literal train/score/report per fold."""
-    parts = []
-    for f in range(folds):
-        parts.append(
-            _with(
-                TRAIN_DOCS,
-                f"""fold_train AS (SELECT * FROM train_docs WHERE file_id % {folds} <> {f}),
-fold_test AS (SELECT * FROM train_docs WHERE file_id % {folds} = {f}),
-doc_counts AS (SELECT label, count(*) AS n_docs FROM fold_train GROUP BY label),
-token_counts AS (SELECT label, token, count(*) AS n FROM (SELECT label, unnest({TOKENS}) AS token FROM fold_train) GROUP BY label, token)""",
-                _MODEL_TERMS,
-                _scores("fold_test"),
-                _report("predictions"),
-            )
-            + f"SELECT CAST({f} AS INTEGER) AS fold, scope, label, precision, recall, f1 FROM report"
-        )
+    parts = [
+        _with(TRAIN_DOCS, *_fold_scoring(f, folds), _report("predictions"))
+        + f"SELECT CAST({f} AS INTEGER) AS fold, scope, label, precision, recall, f1 FROM report"
+        for f in range(folds)
+    ]
     return "\nUNION ALL\n".join(f"SELECT * FROM ({p})" for p in parts)
 
 
@@ -530,6 +537,87 @@ LEARNING_CURVE_SQL = learning_curve_sql(
     ("2025-04-01", "2025-07-01", "2025-10-01", "2026-01-01", "2026-04-01", "2026-07-01", "2026-10-01", "2027-01-01")
 )
 
+_MARGINS = """SELECT doc_id, max(candidate) FILTER (rank = 1) AS predicted,
+       round(max(log_score) FILTER (rank = 1) - max(log_score) FILTER (rank = 2), 4) AS margin
+FROM ranked GROUP BY doc_id"""
+ROUTE_INCOMING_FOR_REVIEW_SQL = _with(
+    f"tested AS (SELECT *, round(margin, 4) AS m FROM ({PREDICTION_MARGIN_SQL}))",
+    """reached AS (
+  SELECT predicted, m, sum(CASE WHEN label = predicted THEN 1 ELSE 0 END) OVER above AS n_right, count(*) OVER above AS n
+  FROM tested WHERE m IS NOT NULL
+  WINDOW above AS (PARTITION BY predicted ORDER BY m DESC RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+thresholds AS (SELECT predicted, min(m) AS threshold FROM reached WHERE 100 * n_right >= 95 * n GROUP BY predicted)""",
+    f"incoming AS ({_with(*_INCOMING_SCORING)}{_MARGINS})",
+) + """SELECT doc_id, predicted, margin, threshold,
+       CASE WHEN margin >= threshold THEN 'accept' ELSE 'review' END AS route
+FROM incoming LEFT JOIN thresholds USING (predicted)"""
+
+
+def suspects_sql(folds: int = 5) -> str:
+    """Documents with tokens that a model of the other folds gives another label."""
+    parts = [
+        _with(*_fold_scoring(f, folds))
+        + f"""SELECT doc_id FROM predictions JOIN fold_test USING (doc_id)
+WHERE predicted <> predictions.label AND len({TOKENS}) > 0"""
+        for f in range(folds)
+    ]
+    return "\nUNION ALL\n".join(f"SELECT * FROM ({p})" for p in parts)
+
+
+RETRAIN_WITHOUT_SUSPECT_FILES_SQL = _with(
+    TRAIN_DOCS,
+    TEST_DOCS,
+    f"suspects AS ({suspects_sql()})",
+    "clean_docs AS (SELECT * FROM train_docs WHERE doc_id NOT IN (SELECT doc_id FROM suspects))",
+    *[
+        f"""{name} AS ({_with(_counts_of(docs), _MODEL_TERMS, _scores('test_docs'))}
+  SELECT label, count(*) AS n FROM predictions WHERE predicted = label GROUP BY label)"""
+        for name, docs in (("full_hits", "train_docs"), ("clean_hits", "clean_docs"))
+    ],
+    """labels AS (SELECT label FROM train_docs UNION SELECT label FROM test_docs)""",
+) + """SELECT label, (SELECT count(*) FROM train_docs d WHERE d.label = l.label) AS n_train,
+       (SELECT count(*) FROM train_docs d WHERE d.label = l.label AND d.doc_id IN (SELECT doc_id FROM suspects)) AS n_suspect,
+       (SELECT count(*) FROM test_docs d WHERE d.label = l.label) AS n_test,
+       coalesce(f.n, 0) AS n_correct_full, coalesce(c.n, 0) AS n_correct_clean
+FROM labels l LEFT JOIN full_hits f USING (label) LEFT JOIN clean_hits c USING (label)"""
+
+# The updated model of every month is trained from scratch.
+REPLAY_MONTHLY_FEEDBACK_SQL = _with(
+    TRAIN_DOCS,
+    _CURRENT_VERSIONS,
+    f"""feedback AS (
+  SELECT doc_id, known_label AS label, text, CAST(date_trunc('month', sent_at AT TIME ZONE 'UTC') AS DATE) AS month
+  FROM current_docs WHERE known_label IS NOT NULL),
+months AS (SELECT DISTINCT month FROM feedback),
+monthly_docs AS (
+  SELECT month, label, text, 'fixed' AS model FROM months, train_docs
+  UNION ALL SELECT month, label, text, 'updated' FROM months, train_docs
+  UNION ALL SELECT m.month, label, text, 'updated' FROM months m JOIN feedback f ON f.month < m.month),
+doc_counts AS (SELECT model, month, label, count(*) AS n_docs FROM monthly_docs GROUP BY ALL),
+token_counts AS (
+  SELECT model, month, label, token, count(*) AS n
+  FROM (SELECT model, month, label, unnest({TOKENS}) AS token FROM monthly_docs) GROUP BY ALL),
+totals AS (SELECT model, month, sum(n_docs) AS total FROM doc_counts GROUP BY ALL),
+terms AS (
+  SELECT model, month, label AS candidate, ln(n_docs / total) AS log_prior, denominator
+  FROM (SELECT model, month, label, sum(n) + count(*) AS denominator FROM token_counts GROUP BY ALL)
+  JOIN doc_counts USING (model, month, label) JOIN totals USING (model, month)),
+doc_tokens AS (SELECT doc_id, month, unnest({TOKENS}) AS token FROM feedback),
+parts AS (
+  SELECT d.doc_id, t.model, t.candidate, sum(ln((coalesce(n, 0) + 1) / denominator)) AS part
+  FROM doc_tokens d JOIN terms t USING (month)
+  LEFT JOIN token_counts k ON k.model = t.model AND k.month = d.month AND k.label = t.candidate AND k.token = d.token
+  GROUP BY ALL),
+best AS (
+  SELECT f.doc_id, f.month, f.label, t.model, t.candidate,
+         row_number() OVER (PARTITION BY f.doc_id, t.model ORDER BY log_prior + coalesce(part, 0) DESC, t.candidate) AS place
+  FROM feedback f JOIN terms t USING (month)
+  LEFT JOIN parts p ON p.doc_id = f.doc_id AND p.model = t.model AND p.candidate = t.candidate)""",
+) + """SELECT month, count(*) FILTER (model = 'fixed') AS n_docs,
+       count(*) FILTER (model = 'fixed' AND candidate = label) AS n_correct_fixed,
+       count(*) FILTER (model = 'updated' AND candidate = label) AS n_correct_updated
+FROM best WHERE place = 1 GROUP BY month"""
+
 # Query name -> reference SQL, for every job SQL can state exactly.
 REFERENCE_SQL = {
     "scan_documents": SCAN_DOCUMENTS_SQL,
@@ -590,4 +678,7 @@ REFERENCE_SQL = {
     "fold_feedback_into_model": FOLD_FEEDBACK_INTO_MODEL_SQL,
     "kfold_cross_validation": KFOLD_CROSS_VALIDATION_SQL,
     "learning_curve": LEARNING_CURVE_SQL,
+    "route_incoming_for_review": ROUTE_INCOMING_FOR_REVIEW_SQL,
+    "retrain_without_suspect_files": RETRAIN_WITHOUT_SUSPECT_FILES_SQL,
+    "replay_monthly_feedback": REPLAY_MONTHLY_FEEDBACK_SQL,
 }

@@ -6,7 +6,7 @@ import os
 import pytest
 
 from comparison import compare
-from nbflow.plans import corpus_jobs, incoming_jobs, model_jobs, prediction_jobs, saved_jobs, stage_jobs
+from nbflow.plans import corpus_jobs, feedback_jobs, incoming_jobs, model_jobs, prediction_jobs, saved_jobs, stage_jobs
 from nbflow.plans.reference_sql import REFERENCE_SQL
 from nbflow.streaming import feed_jobs
 
@@ -69,6 +69,9 @@ JOBS = {
     "fold_feedback_into_model": model_jobs.fold_feedback_into_model,
     "kfold_cross_validation": prediction_jobs.kfold_cross_validation,
     "learning_curve": prediction_jobs.learning_curve,
+    "route_incoming_for_review": feedback_jobs.route_incoming_for_review,
+    "retrain_without_suspect_files": feedback_jobs.retrain_without_suspect_files,
+    "replay_monthly_feedback": feedback_jobs.replay_monthly_feedback,
 }
 
 

@@ -11,7 +11,7 @@ from nbflow.sources.corpus import corpus_documents, corpus_lines, listing_from_d
 from nbflow.sources.stage_lines import prediction_line_status, saved_model_line_status
 from nbflow.operators import scoring as sc
 from nbflow.plans.prediction_jobs import classify_directories
-from nbflow.plans.stage_jobs import read_token_counts
+from nbflow.sources.stage_files import read_token_counts
 
 
 def write(root, rel, data: bytes):

@@ -158,7 +158,7 @@ def test_resume_after_a_stop_equals_an_uninterrupted_run(spark, sf, scratch):
     a = sorted(((key(r), r.precision, r.recall, r.f1) for r in resumed.collect()), key=repr)
     b = sorted(((key(r), r.precision, r.recall, r.f1) for r in fresh.collect()), key=repr)
     assert repr(a) == repr(b)
-    tokens = stage_jobs.read_token_counts(spark, partial)
+    tokens = stage_files.read_token_counts(spark, partial)
     assert tokens.where(F.col("label") == "made-up").count() == 0
     assert tokens.count() == nb.class_token_counts(training_documents(spark, sf)).count()
 
@@ -183,8 +183,8 @@ def test_explanations_match_brute_force(spark):
     )
     test = spark.createDataFrame([("t1", "a", "x y y q q v"), ("t2", "b", "")], doc)
     model = nb.train(train)
-    scores = sc.score_documents(model, test)
-    margin = {r.doc_id: r for r in sc.prediction_margin(scores).collect()}
+    found = sc.best_two(model, nb.token_frequencies(test, ("doc_id",)), ("doc_id",))
+    margin = {r.doc_id: r for r in found.collect()}
     counts = {(r.label, r.token): r.n for r in model.token_counts.collect()}
     den = {r.label: r.denominator for r in nb.class_denominators(model.token_counts).collect()}
 
@@ -239,7 +239,7 @@ def test_failed_export_keeps_the_earlier_one(spark, scratch):
     bad = spark.createDataFrame([("a\tb", "x", 1)], "label string, token string, n long")
     with pytest.raises(Exception, match="tab or line break"):
         stage_files.save_stage(stage_files.token_count_lines(bad), folder)
-    assert [tuple(r) for r in stage_jobs.read_token_counts(spark, folder).collect()] == [("a", "x", 1)]
+    assert [tuple(r) for r in stage_files.read_token_counts(spark, folder).collect()] == [("a", "x", 1)]
 
 
 def test_odd_tokens_survive_a_saved_model(spark, scratch):
@@ -247,9 +247,9 @@ def test_odd_tokens_survive_a_saved_model(spark, scratch):
     counts = spark.createDataFrame([("a", t, 2) for t in tokens], "label string, token string, n long")
     classes = spark.createDataFrame([("a", 1)], "label string, n_docs long")
     stage_jobs.save_model(classes, counts, os.path.join(scratch, "model"))
-    read = stage_jobs.read_token_counts(spark, os.path.join(scratch, "model", "output2"))
+    read = stage_files.read_token_counts(spark, os.path.join(scratch, "model", "output2"))
     assert sorted(r.token for r in read.collect()) == sorted(tokens)
-    model = nb.NaiveBayesModel(stage_jobs.read_document_counts(spark, os.path.join(scratch, "model", "output1")), read)
+    model = nb.NaiveBayesModel(stage_files.read_document_counts(spark, os.path.join(scratch, "model", "output1")), read)
     doc = spark.createDataFrame([("d", "a", "# é")], "doc_id string, label string, text string")
     assert sc.classify(model, doc).first().predicted == "a"
 
