@@ -9,42 +9,13 @@ that jobs write go under the shared folder named by the session's
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nbflow.operators.model import NaiveBayesModel, candidate_terms, train
 from nbflow.sources.corpus import corpus_documents
-from nbflow.sources.tables import read_table
-
-
-def work_root(spark: SparkSession) -> str:
-    """The shared folder for intermediate tables and job outputs: the
-    session's ``spark.checkpoint.dir``. Only a local-mode session without one
-    gets a fresh temporary folder (all its tasks share the machine)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="nbflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
-
-
-def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the work root for one run of a job."""
-    return f"{work_root(spark)}/nbflow/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet and read it back: later stages reuse the
-    stored rows and a lost executor does not recompute the lineage."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+from nbflow.sources.tables import fresh_dir, materialize, read_table, work_root
 
 
 def training_documents(

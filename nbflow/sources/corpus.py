@@ -10,45 +10,18 @@ repeats the whole row, so copies are collapsed by ``file_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nbflow.functions.text import decode_body, doc_name_of, is_hidden_name, label_of, line_array
-
-
-def _local_path(uri: Column) -> Column:
-    """``file:`` URIs as plain paths; other schemes are kept as they are."""
-    return F.regexp_replace(uri, r"^file:(//)?", "")
+from nbflow.sources.folders import list_files, read_files
 
 
 def listing_from_directory(spark: SparkSession, root: str) -> DataFrame:
-    """List every file under ``root`` recursively as a listing table.
-
-    Spark's ``binaryFile`` source keeps each file whole but leaves out
-    zero-byte files, which are documents of their class all the same; they
-    are added back from the scan's file index with an empty body. Spark
-    itself skips names starting with '_' or '.'. ``file_id`` is a hash of the
-    path; ``listed_at`` is the time of the scan.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    read = files.select(
-        _local_path(F.col("path")).alias("path"),
-        F.col("content").alias("body"),
-        F.col("length").alias("n_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-    )
-    # The file index already lists every file (percent-encoded URIs).
-    indexed = spark.createDataFrame([(p,) for p in files.inputFiles()], "uri string").select(
-        _local_path(F.url_decode(F.regexp_replace("uri", r"\+", "%2B"))).alias("path")
-    )
-    empty = indexed.join(read.select("path"), "path", "left_anti").select(
-        "path",
-        F.lit(b"").cast("binary").alias("body"),
-        F.lit(0).cast("long").alias("n_bytes"),
-        F.lit(None).cast("timestamp").alias("modified_at"),
-    )
-    listing = read.unionByName(empty)
-    return listing.select(
+    """List every file under ``root`` recursively as a listing table, empty
+    files included. Names starting with '_' or '.' are left out. ``file_id`` is
+    a hash of the path; ``listed_at`` is the time of the scan."""
+    return read_files(list_files(spark, root)).select(
         F.xxhash64("path").alias("file_id"),
         "path",
         "body",

@@ -158,3 +158,18 @@ def test_prediction_line_status(spark):
     }
     scores = {r.line_id: r.log_score for r in prediction_line_status(rows).where(F.col("status") == "ok").collect()}
     assert scores[5] == float("-inf") and scores[4] != scores[4]
+
+
+def test_folders_are_listed_by_tasks(spark, scratch):
+    # Made-up files with odd names, in nested, empty and hidden folders.
+    names = ["a b+%20é.txt", "x/1", "x/y/z/2", "x/y/empty", "_no/3", "x/.no", "x=1/4"]
+    for i, name in enumerate(names):
+        os.makedirs(os.path.dirname(f"{scratch}/{name}"), exist_ok=True)
+        with open(f"{scratch}/{name}", "wb") as file:
+            file.write(b"" if name.endswith("empty") else b"\xff" * (i + 1))
+    os.makedirs(f"{scratch}/nothing")
+    for root in (scratch, f"file://{scratch}/"):
+        rows = listing_from_directory(spark, root).collect()
+        found = {r.path.removeprefix(f"{scratch}/"): (bytes(r.body), r.n_bytes) for r in rows}
+        kept = {n: i + 1 for i, n in enumerate(names) if "no" not in n}
+        assert found == {n: (b"", 0) if n.endswith("empty") else (b"\xff" * k, k) for n, k in kept.items()}
