@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nbflow.operators.model import NaiveBayesModel, candidate_terms, train
 from nbflow.sources.corpus import corpus_documents
-from nbflow.sources.tables import fresh_dir, materialize, read_table, work_root
+from nbflow.sources.tables import fresh_dir, materialize, read_table
 
 
 def training_documents(

@@ -226,3 +226,17 @@ def fold_feedback_into_model(spark: SparkSession, warehouse: str) -> DataFrame:
     known = current_versions(read_table(spark, warehouse, "incoming_docs")).where(F.col("known_label").isNotNull())
     extra = nb.class_token_counts(known.select(F.col("known_label").alias("label"), "text"))
     return merge_counts(trained, extra, ["label", "token"], "n")
+
+
+def train_as_of(spark: SparkSession, warehouse: str, cutoff: str) -> nb.NaiveBayesModel:
+    """A model of the training documents listed before ``cutoff``, a time in UTC."""
+    before = dt.datetime.fromisoformat(cutoff).replace(tzinfo=dt.timezone.utc)
+    listed = F.unix_micros("listed_at") < int(before.timestamp() * 1_000_000)
+    docs = [training_documents(spark, warehouse, keep=("listed_at",), text=text).where(listed) for text in (False, True)]
+    return nb.NaiveBayesModel(nb.class_doc_counts(docs[0]), nb.class_token_counts(docs[1]))
+
+
+def class_sizes(model: nb.NaiveBayesModel) -> DataFrame:
+    """``(label, n_docs, n_tokens)`` of every label with documents."""
+    tokens = model.token_counts.groupBy("label").agg(F.sum("n").alias("n_tokens"))
+    return model.class_counts.join(tokens, "label", "left").fillna(0, "n_tokens")

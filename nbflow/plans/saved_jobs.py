@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from nbflow.operators import evaluation as ev
 from nbflow.operators import model as nb
 from nbflow.operators import scoring as sc
+from nbflow.operators.confidence import DRAWS, f1_change_intervals
 from nbflow.plans.common import fresh_dir, materialize, stored_model, test_documents
 from nbflow.sources import stage_files as sf
 from nbflow.sources.incoming import current_versions
@@ -114,27 +115,41 @@ def _run_documents(spark: SparkSession, warehouse: str) -> DataFrame:
     )
 
 
+def _run_pairs(docs: DataFrame) -> DataFrame:
+    """Each run and the next by name. The run list is tiny; ordering it needs
+    no partitioning."""
+    runs = docs.select("run").distinct()
+    following = F.lead("run").over(Window.orderBy("run"))
+    return runs.select(F.col("run").alias("run_a"), following.alias("run_b")).where(F.col("run_b").isNotNull())
+
+
+def _common_documents(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Documents that both runs of a pair predicted, with both predictions."""
+    a = docs.select(F.col("run").alias("run_a"), "label", "doc_name", F.col("predicted").alias("predicted_a"))
+    b = docs.select(F.col("run").alias("run_b"), "label", "doc_name", F.col("predicted").alias("predicted_b"))
+    return a.join(pairs, "run_a").join(b, ["run_b", "label", "doc_name"])
+
+
 def compare_prediction_runs(spark: SparkSession, warehouse: str) -> DataFrame:
     """Between each run and the next (by name): predictions in common,
     changed, fixed and broken."""
     docs = _run_documents(spark, warehouse)
-    runs = docs.select("run").distinct()
-    # The run list is tiny; ordering it needs no partitioning.
-    pairs = runs.select(
-        F.col("run").alias("run_a"), F.lead("run").over(Window.orderBy("run")).alias("run_b")
-    ).where(F.col("run_b").isNotNull())
-    a = docs.select(F.col("run").alias("run_a"), "label", "doc_name", F.col("predicted").alias("pa"))
-    b = docs.select(F.col("run").alias("run_b"), "label", "doc_name", F.col("predicted").alias("pb"))
-    common = a.join(pairs, "run_a").join(b, ["run_b", "label", "doc_name"])
-    agg = common.groupBy("run_a", "run_b").agg(
+    pairs = _run_pairs(docs)
+    right_a, right_b = F.col("predicted_a") == F.col("label"), F.col("predicted_b") == F.col("label")
+    agg = _common_documents(docs, pairs).groupBy("run_a", "run_b").agg(
         F.count(F.lit(1)).alias("n_common"),
-        F.sum((F.col("pa") != F.col("pb")).cast("long")).alias("n_changed"),
-        F.sum(((F.col("pa") != F.col("label")) & (F.col("pb") == F.col("label"))).cast("long")).alias("n_fixed"),
-        F.sum(((F.col("pa") == F.col("label")) & (F.col("pb") != F.col("label"))).cast("long")).alias("n_broken"),
-    )
-    return pairs.join(agg, ["run_a", "run_b"], "left").select(
-        "run_a", "run_b", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_common", "n_changed", "n_fixed", "n_broken")]
+        F.count_if(F.col("predicted_a") != F.col("predicted_b")).alias("n_changed"),
+        F.count_if(~right_a & right_b).alias("n_fixed"),
+        F.count_if(right_a & ~right_b).alias("n_broken"),
     )
+    return pairs.join(agg, ["run_a", "run_b"], "left").fillna(0, ["n_common", "n_changed", "n_fixed", "n_broken"])
+
+
+def compare_runs_with_confidence(spark: SparkSession, warehouse: str, draws: int = DRAWS, seed: int = 0) -> DataFrame:
+    """Micro and macro F1 of each run and the next over the documents that both
+    predicted, with a 95% interval for the change."""
+    docs = _run_documents(spark, warehouse)
+    return f1_change_intervals(_common_documents(docs, _run_pairs(docs)), ("run_a", "run_b"), draws, seed)
 
 
 def best_run_per_class(spark: SparkSession, warehouse: str) -> DataFrame:
