@@ -13,6 +13,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -44,40 +45,75 @@ class PieceEncoder:
 
     Such a tokenizer splits a text before a space that a visible character
     follows, and encodes the parts on their own. The ids of the parts can thus
-    be looked up, which is several times faster on natural text."""
+    be looked up, which is several times faster on natural text. They lie in one
+    array, and the pieces that were not used for longest are forgotten first.
+    A text that names a special token is encoded as a whole."""
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, remembered: int = _REMEMBERED) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.index: dict[str, int] = {}
-        self.ids: list[np.ndarray] = []
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.remembered = remembered
+        self.turn = 0
+        self._keep([], np.empty(0, np.int64), np.empty(0, np.int32))
+
+    def _keep(self, pieces: list, lengths: np.ndarray, ids: np.ndarray) -> None:
+        self.index = dict(zip(pieces, range(len(pieces))))
+        self.lengths, self.ids = lengths, ids
+        self.starts = np.cumsum(lengths) - lengths
+        self.used = np.full(len(pieces), self.turn)
+
+    def _pieces(self, text: str) -> list:
+        """Keys of a text's pieces. All but the first begin with a space: the key
+        leaves it out. The first one's key is a tuple, to tell it from those."""
+        if any(s in text for s in self.special):
+            return [(text,)]
+        if _UNEVEN_SPACE.search(text):
+            first, *others = _PIECE_START.split(text)
+            return [(first,), *[x[1:] for x in others]]
+        own = text.split(" ")
+        own[0] = (own[0],)
+        return own
+
+    def _gather(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of remembered pieces one after another, and the number of each."""
+        lengths = self.lengths[numbers]
+        shift = self.starts[numbers] - (np.cumsum(lengths) - lengths)
+        return self.ids[np.repeat(shift, lengths) + np.arange(lengths.sum())], lengths
+
+    def _learn(self, pieces: list) -> None:
+        texts = [x[0] if isinstance(x, tuple) else " " + x for x in pieces]
+        encoded = []
+        for at in range(0, len(texts), 50_000):
+            part = self.tokenizer.encode_batch_fast(texts[at : at + 50_000], add_special_tokens=False)
+            encoded += [e.ids for e in part]
+        self.index.update(zip(pieces, range(len(self.index), len(self.index) + len(pieces))))
+        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        self.starts = np.append(self.starts, len(self.ids) + np.cumsum(lengths) - lengths)
+        self.lengths = np.append(self.lengths, lengths)
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(encoded), np.int32, lengths.sum()))
+        self.used = np.append(self.used, np.full(len(pieces), self.turn))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Concatenated ids of the texts, and the number of ids of each."""
-        if len(self.index) > _REMEMBERED:
-            self.index, self.ids = {}, []
-        pieces: list[str] = []
-        counts = []
-        for text in texts:
-            if _UNEVEN_SPACE.search(text):
-                own = _PIECE_START.split(text)
-            else:
-                own = text.split(" ")
-                own[1:] = [" " + x for x in own[1:]]
-            pieces += own
-            counts.append(len(own))
-        new = list(dict.fromkeys(x for x in pieces if x not in self.index))
-        for at in range(0, len(new), 50_000):
-            part = new[at : at + 50_000]
-            encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.index.update(zip(part, range(len(self.ids), len(self.ids) + len(part))))
-            self.ids += [np.array(e.ids, np.int32) for e in encoded]
-        found = list(map(self.index.__getitem__, pieces))
-        lengths = np.fromiter((len(self.ids[i]) for i in found), np.int64, len(found))
-        ids = np.concatenate([self.ids[i] for i in found]) if found else np.empty(0, np.int32)
-        return ids, np.add.reduceat(lengths, np.cumsum([0, *counts[:-1]])) if counts else lengths
+        self.turn += 1
+        if len(self.index) > self.remembered:
+            recent = np.sort(np.argsort(-self.used, kind="stable")[: self.remembered // 2])
+            keys = list(self.index)
+            ids, lengths = self._gather(recent)
+            self._keep([keys[i] for i in recent.tolist()], lengths, ids)
+        own = list(map(self._pieces, texts))
+        counts = np.fromiter(map(len, own), np.int64, len(own))
+        pieces = list(chain.from_iterable(own))
+        numbers = np.fromiter(map(self.index.get, pieces, repeat(-1)), np.int64, len(pieces))
+        unknown = np.flatnonzero(numbers < 0).tolist()
+        if unknown:
+            self._learn(list(dict.fromkeys(pieces[i] for i in unknown)))
+            numbers[unknown] = [self.index[pieces[i]] for i in unknown]
+        self.used[numbers] = self.turn
+        ids, lengths = self._gather(numbers)
+        return ids, np.add.reduceat(lengths, np.cumsum(counts) - counts) if len(texts) else lengths
 
 
 _ENCODERS: dict[str, PieceEncoder] = {}
