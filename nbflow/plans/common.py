@@ -14,18 +14,23 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from nbflow.operators.model import NaiveBayesModel, candidate_terms, train
-from nbflow.sources.corpus import corpus_documents
+from nbflow.sources.corpus import corpus_documents, without_copies
 from nbflow.sources.tables import fresh_dir, materialize, read_table
 
 
+def listed_documents(listing: DataFrame, keep: tuple[str, ...] = (), text: bool = True) -> DataFrame:
+    """Documents of a stored listing; the bodies of a large one stay in place."""
+    return corpus_documents(without_copies(listing) if text else listing, keep=keep, text=text, copies=not text)
+
+
 def training_documents(
     spark: SparkSession, warehouse: str, keep: tuple[str, ...] = (), text: bool = True
 ) -> DataFrame:
-    return corpus_documents(read_table(spark, warehouse, "train_files"), keep=keep, text=text)
+    return listed_documents(read_table(spark, warehouse, "train_files"), keep, text)
 
 
 def test_documents(spark: SparkSession, warehouse: str, keep: tuple[str, ...] = (), text: bool = True) -> DataFrame:
-    return corpus_documents(read_table(spark, warehouse, "test_files"), keep=keep, text=text)
+    return listed_documents(read_table(spark, warehouse, "test_files"), keep, text)
 
 
 def stored_model(model: NaiveBayesModel, path: str) -> NaiveBayesModel:

@@ -48,8 +48,8 @@ def classify_directories(
     Every file counts whose name starts with neither '_' nor '.', empty ones
     included. The predictions are saved to ``output_dir``, a new folder."""
     work = fresh_dir(spark, "directories")
-    model = stored_model(nb.train(corpus_documents(listing_from_directory(spark, train_root))), f"{work}/model")
-    predictions = sc.classify(model, corpus_documents(listing_from_directory(spark, test_root)))
+    model = stored_model(nb.train(corpus_documents(listing_from_directory(spark, train_root), copies=False)), f"{work}/model")
+    predictions = sc.classify(model, corpus_documents(listing_from_directory(spark, test_root), copies=False))
     target = output_dir or f"{work}/predictions"
     predictions.write.parquet(target)
     return spark.read.parquet(target)

@@ -17,6 +17,8 @@ doubled rows behind.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +27,15 @@ from nbflow.operators import evaluation as ev
 from nbflow.operators import model as nb
 from nbflow.operators import scoring as sc
 from nbflow.sources import stage_files as sf
-from nbflow.sources.corpus import corpus_documents
 from nbflow.sources.tables import read_table
-from nbflow.plans.common import fresh_dir, stored_model, test_documents, training_documents
+from nbflow.plans.common import (
+    fresh_dir,
+    listed_documents,
+    materialize,
+    stored_model,
+    test_documents,
+    training_documents,
+)
 from nbflow.plans.saved_jobs import load_saved_model
 
 STAGES = ("output1", "output2", "output3", "output4", "report")
@@ -113,9 +121,9 @@ def run_stages(
     Later stages read what earlier ones stored, never the in-memory plans,
     so a stage is computed once and a reused stage behaves exactly like a
     freshly written one. Any failing stage fails the run."""
-    counted_docs = corpus_documents(train_listing, text=False)
-    train_docs = corpus_documents(train_listing)
-    test_docs = corpus_documents(test_listing)
+    counted_docs = listed_documents(train_listing, text=False)
+    train_docs = listed_documents(train_listing)
+    test_docs = listed_documents(test_listing)
     out = {s: f"{run_dir.rstrip('/')}/{s}" for s in STAGES}
 
     _write_or_reuse(
@@ -136,7 +144,8 @@ def run_stages(
         lambda p: _write_rows(prepared_documents(test_docs), p),
         resume,
     )
-    model = nb.NaiveBayesModel(sf.read_document_counts(spark, out["output1"]), sf.read_token_counts(spark, out["output2"]))
+    counts = nb.NaiveBayesModel(sf.read_document_counts(spark, out["output1"]), sf.read_token_counts(spark, out["output2"]))
+    model = replace(counts, terms=materialize(nb.candidate_terms(counts), fresh_dir(spark, "class_terms")))
     prepared = spark.read.parquet(out["output3"])
     _write_or_reuse(
         spark,

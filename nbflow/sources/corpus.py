@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from nbflow.functions.text import decode_body, doc_name_of, is_hidden_name, label_of, line_array
 from nbflow.sources.folders import list_files, read_files
+from nbflow.sources.tables import fresh_dir, materialize
 
 
 def listing_from_directory(spark: SparkSession, root: str) -> DataFrame:
@@ -31,6 +32,35 @@ def listing_from_directory(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# A listing with fewer stored bytes for each core is spread over all of them.
+SPREAD_BYTES = 32 << 20
+# Repeated files that every task holds at most, at 16 bytes each.
+MOST_REPEATED = 4_000_000
+
+
+def without_copies(listing: DataFrame, spread: int = SPREAD_BYTES, most: int = MOST_REPEATED) -> DataFrame:
+    """A stored listing with one row per ``file_id``, found without moving bodies.
+
+    A row's address, its place in the stored files, tells the copies apart. Of
+    each repeated file the smallest address stays. The repeated files are few,
+    so their addresses go to every task.
+
+    Rows are shuffled in two cases. A small listing often lies in a single part,
+    and shuffling it lets all cores work on it. And more than ``most`` repeated
+    files are too many to hand to every task."""
+    spark = listing.sparkSession
+    stored = int(str(listing._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if stored < spread * spark.sparkContext.defaultParallelism:
+        return listing.distinct()
+    address = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    listed = listing.groupBy("file_id").agg(F.min(address).alias("_kept"), F.count(F.lit(1)).alias("_n"))
+    repeated = materialize(listed.where("_n > 1").drop("_n"), fresh_dir(spark, "repeated_files"))
+    if repeated.count() > most:
+        return listing.distinct()
+    rows = listing.withColumn("_address", address).join(F.broadcast(repeated), "file_id", "left")
+    return rows.where(F.col("_kept").isNull() | (F.col("_kept") == F.col("_address"))).select(*listing.columns)
+
+
 def listed_paths(listing: DataFrame) -> DataFrame:
     """Distinct listed paths with their label and document name, hidden and
     unreadable files included; nothing is decoded."""
@@ -39,7 +69,9 @@ def listed_paths(listing: DataFrame) -> DataFrame:
     )
 
 
-def corpus_documents(listing: DataFrame, *, keep: tuple[str, ...] = (), text: bool = True) -> DataFrame:
+def corpus_documents(
+    listing: DataFrame, *, keep: tuple[str, ...] = (), text: bool = True, copies: bool = True
+) -> DataFrame:
     """One row per document of a listing.
 
     Documents are files whose name starts with neither '_' nor '.' and whose
@@ -48,29 +80,21 @@ def corpus_documents(listing: DataFrame, *, keep: tuple[str, ...] = (), text: bo
     apart), ``file_id``, ``label`` (parent directory, exact), ``doc_name`` and
     ``text`` (UTF-8 with invalid bytes replaced and one BOM dropped), plus any
     listing columns named in ``keep``. With ``text=False`` the body is only
-    checked for NULL and never shuffled (enough for counting documents).
-    """
-    name = doc_name_of("path")
-    readable = listing.where(F.col("body").isNotNull() & ~is_hidden_name(name))
-    # Filters first, so the de-duplicating shuffle only carries documents.
-    # Copies repeat the whole row, so a hash distinct over the kept columns
-    # equals one row per file_id, without sorting the bodies.
-    if not text:
-        unique = readable.select("file_id", "path", *keep).distinct()
-        return unique.select(
-            F.col("path").alias("doc_id"),
-            "file_id",
-            label_of("path").alias("label"),
-            doc_name_of("path").alias("doc_name"),
-            *keep,
-        )
-    unique = readable.select("file_id", "path", "body", *keep).distinct()
-    return unique.select(
+    checked for NULL and never shuffled (enough for counting documents). With
+    ``copies=False`` the listing is known to have none (``without_copies``), and
+    nothing is shuffled at all."""
+    readable = listing.where(F.col("body").isNotNull() & ~is_hidden_name(doc_name_of("path")))
+    rows = readable.select("file_id", "path", *(["body"] if text else []), *keep)
+    if copies:
+        # Copies repeat the whole row, so a hash distinct over the kept columns
+        # equals one row per file_id, without sorting the bodies.
+        rows = rows.distinct()
+    return rows.select(
         F.col("path").alias("doc_id"),
         "file_id",
         label_of("path").alias("label"),
         doc_name_of("path").alias("doc_name"),
-        decode_body("body").alias("text"),
+        *([decode_body("body").alias("text")] if text else []),
         *keep,
     )
 

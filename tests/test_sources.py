@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from nbflow.operators import model as nb
 from nbflow.sources import stage_files as sf
-from nbflow.sources.corpus import corpus_documents, corpus_lines, listing_from_directory
+from nbflow.sources.corpus import corpus_documents, corpus_lines, listing_from_directory, without_copies
 from nbflow.sources.stage_lines import prediction_line_status, saved_model_line_status
 from nbflow.operators import scoring as sc
 from nbflow.plans.prediction_jobs import classify_directories
+from nbflow.sources.tables import read_table
 from nbflow.sources.stage_files import read_token_counts
 
 
@@ -173,3 +174,15 @@ def test_folders_are_listed_by_tasks(spark, scratch):
         found = {r.path.removeprefix(f"{scratch}/"): (bytes(r.body), r.n_bytes) for r in rows}
         kept = {n: i + 1 for i, n in enumerate(names) if "no" not in n}
         assert found == {n: (b"", 0) if n.endswith("empty") else (b"\xff" * k, k) for n, k in kept.items()}
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_copies_go_without_moving_bodies(spark, data_dir, folder):
+    listing = read_table(spark, os.path.join(data_dir, folder), "train_files")
+    want = sorted(map(repr, corpus_documents(listing, keep=("listed_at",)).collect()))
+    assert listing.count() > len(want)
+    in_place = corpus_documents(without_copies(listing, spread=0), keep=("listed_at",), copies=False)
+    assert sorted(map(repr, in_place.collect())) == want
+    assert "Exchange hashpartitioning" not in in_place._jdf.queryExecution().executedPlan().toString()
+    shuffled = corpus_documents(without_copies(listing, spread=0, most=0), keep=("listed_at",), copies=False)
+    assert sorted(map(repr, shuffled.collect())) == want
