@@ -222,17 +222,33 @@ class Lattices:
             codes[at[which] + k] = chosen
         return codes, counts, log_p
 
-
-    def another(
+    def others(
+        self, words: np.ndarray, taken: list[dict[bytes, float]], seeds: np.ndarray, number: int, places: np.ndarray
+    ) -> list[tuple[np.ndarray, int, float]]:
+        """For each word a random segmentation that is not among those taken
+        from it: codes, their number, and log probability."""
+        found: list = [None] * len(words)
+        open_, attempt = np.arange(len(words)), 0
+        while len(open_):
+            codes, counts, log_p = self.walk(words[open_], seeds[open_], number, places[open_], (1 << 42) + attempt)
+            ends = np.cumsum(counts).tolist()
+            for i, end, n, p in zip(open_.tolist(), ends, counts.tolist(), log_p.tolist()):
+                if codes[end - n : end].tobytes() not in taken[i]:
+                    found[i] = (codes[end - n : end], n, p)
+            open_, attempt = open_[[found[i] is None for i in open_.tolist()]], attempt + 1
+            if attempt == _ATTEMPTS:
+                few = self.paths[words[open_]] <= _LISTED_PATHS
+                for i in open_[few].tolist():
+                    found[i] = self._listed(int(words[i]), taken[i], seeds[i : i + 1], number, places[i : i + 1])
+                open_ = open_[~few]
+        return found
+
+    def _listed(
         self, word: int, taken: dict[bytes, float], seed: np.ndarray, *counters
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A random segmentation of a word that is not among those ``taken``."""
+    ) -> tuple[np.ndarray, int, float]:
+        """As ``others``, for a word whose remaining segmentations are rare: lists
+        all of them and draws from the rest."""
         _, code, following, share = self.edges
-        for attempt in range(_ATTEMPTS if self.paths[word] <= _LISTED_PATHS else 1 << 40):
-            codes, counts, log_p = self.walk(np.array([word]), seed, *counters, (1 << 42) + attempt)
-            if codes.tobytes() not in taken:
-                return codes, counts, log_p
-        # What is left is rare: list all segmentations and draw from the rest.
         listed, open_ = [], [(int(self.first_node[word]), (), 0.0)]
         while open_:
             node, codes, log_p = open_.pop()
@@ -245,7 +261,7 @@ class Lattices:
         mass = np.cumsum(np.exp(np.array([p for _, p in rest]) - max(p for _, p in rest)))
         chosen = int(np.searchsorted(mass, mass[-1] * _uniform(seed, *counters, 1 << 43)[0]))
         codes, log_p = rest[min(chosen, len(rest) - 1)]
-        return codes, np.array([len(codes)]), np.array([log_p])
+        return codes, len(codes), log_p
 
 
 def _log_rest(log_p: np.ndarray) -> np.ndarray:
@@ -316,14 +332,22 @@ def sample_segmentations(
         place = np.arange(len(ids)) - np.repeat(begin - np.array(starts), sizes)
         codes, counts, log_p = lattices.walk(ids, seed, number, place)
         ends = np.cumsum(counts)
-        for state, a, n in zip(open_, begin.tolist(), sizes.tolist()):
+        # A region excludes what was taken from its first word, which is drawn again.
+        again = [
+            (i, a)
+            for i, (state, a) in enumerate(zip(open_, begin.tolist()))
+            if state.regions[0][5] and codes[ends[a] - counts[a] : ends[a]].tobytes() in state.regions[0][5]
+        ]
+        at = np.array([a for _, a in again], np.int64)
+        drawn = lattices.others(ids[at], [open_[i].regions[0][5] for i, _ in again], seed[at], number, place[at])
+        redrawn = dict(zip((i for i, _ in again), drawn))
+        for i, (state, a, n) in enumerate(zip(open_, begin.tolist(), sizes.tolist())):
             low, high = (ends[a] - counts[a], ends[a + n - 1]) if n else (0, 0)
             own, own_counts, own_log_p = codes[low:high], counts[a : a + n].copy(), log_p[a : a + n].copy()
-            taken = state.regions[0][5]
-            if taken and own[: own_counts[0]].tobytes() in taken:
-                other, m, p = lattices.another(int(ids[a]), taken, seed[a : a + 1], number, place[a : a + 1])
+            if i in redrawn:
+                other, m, p = redrawn[i]
                 own = np.concatenate((other, own[own_counts[0] :]))
-                own_counts[0], own_log_p[0] = m[0], p[0]
+                own_counts[0], own_log_p[0] = m, p
             state.take(own, own_counts, own_log_p, samples - number)
     out = []
     for state in states:
