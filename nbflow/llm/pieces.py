@@ -26,6 +26,7 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -48,15 +49,22 @@ _ATTEMPTS = 20
 _LISTED_PATHS = 10_000
 # Codes from here up stand for characters without a piece, written as bytes.
 _CHARACTER = 1 << 24
+# Hashes of pieces are looked up by their first bits.
+_INDEX_BITS = 18
+_INDEX_SHIFT = np.uint64(64 - _INDEX_BITS)
+
+
+def _mixed(seed: np.ndarray, *counters: np.ndarray | int) -> np.ndarray:
+    """Seeds that depend on the given ones and the counters."""
+    for c in counters:
+        seed = (seed + np.asarray(c).astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xD6E8FEB86659FD93)
+        seed ^= seed >> np.uint64(32)
+    return seed
 
 
 def _uniform(seed: np.ndarray, *counters: np.ndarray | int) -> np.ndarray:
     """Numbers in (0, 1) that depend on the seed and the counters only."""
-    h = seed.copy()
-    for c in counters:
-        h = (h + np.asarray(c).astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xD6E8FEB86659FD93)
-        h ^= h >> np.uint64(32)
-    h *= np.uint64(0xD6E8FEB86659FD93)
+    h = _mixed(seed, *counters) * np.uint64(0xD6E8FEB86659FD93)
     return ((h >> np.uint64(12)).astype(np.float64) + 0.5) / (1 << 52)
 
 
@@ -86,8 +94,11 @@ class Vocabulary:
         beginnings = list({p[:n] for p in pieces for n in range(1, len(p) + 1)})
         hashes = np.array([self._hash(p) for p in beginnings], np.uint64)
         order = np.argsort(hashes)
-        self.hashes = hashes[order]
-        self.piece_at = np.array([pieces.get(p, -1) for p in beginnings], np.int32)[order]
+        self.hashes = np.append(hashes[order], np.uint64(2**64 - 1))
+        # Where the hashes with each possible first bits begin.
+        self.begins = np.searchsorted(self.hashes, np.arange(1 << _INDEX_BITS, dtype=np.uint64) << _INDEX_SHIFT)
+        self.piece_at = np.array([pieces.get(p, -1) for p in beginnings] + [-1], np.int32)
+        self.piece_at = self.piece_at[np.append(order, len(order))]
         ranks = np.array([1 - model.get_score(i) for i in range(model.get_piece_size())])
         self.log_weight = -alpha * np.log(np.clip(ranks, 1, len(ranks)))
         self.log_rare = float(self.log_weight[list(pieces.values())].min())
@@ -104,6 +115,15 @@ class Vocabulary:
         h = (hashes + characters + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
         return h ^ (h >> np.uint64(32))
 
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """Where the hashes lie among those of all beginnings, or would lie."""
+        place = self.begins[hashes >> _INDEX_SHIFT]
+        later = np.flatnonzero(self.hashes[place] < hashes)
+        while len(later):
+            place[later] += 1
+            later = later[self.hashes[place[later]] < hashes[later]]
+        return place
+
     def edges(self, characters: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """All pieces in a row of words: start, length, code and log weight,
         sorted by start and length. ``left`` counts the characters from each
@@ -115,7 +135,7 @@ class Vocabulary:
             if not len(at):
                 break
             hashes = self.extend(hashes[inside], characters[at + size - 1])
-            place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            place = self.find(hashes)
             known = self.hashes[place] == hashes
             piece = np.where(known, self.piece_at[place], -1)
             hit = piece >= 0
@@ -193,21 +213,23 @@ class Lattices:
     def look_up(self, words: list[str]) -> np.ndarray:
         if len(self.index) > _REMEMBERED:
             self.clear()
-        new = list(dict.fromkeys(w for w in words if w not in self.index))
+        found = np.fromiter(map(self.index.get, words, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(found < 0).tolist()
         if new:
-            self.add(new)
-        return np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
+            self.add(list(dict.fromkeys(words[i] for i in new)))
+            found[new] = [self.index[words[i]] for i in new]
+        return found
 
     def walk(self, words: np.ndarray, seed: np.ndarray, *counters) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A random segmentation of each word: codes, codes per word, and log
         probability per word."""
         upto, code, following, share = self.edges
         active, node = np.arange(len(words)), self.first_node[words]
+        own = _mixed(seed, *counters)
         counts, log_p = np.zeros(len(words), np.int64), np.zeros(len(words))
         steps = []
         while len(active):
-            own = [c if np.isscalar(c) else c[active] for c in counters]
-            edge, draw = self.first_edge[node], _uniform(seed[active], *own, len(steps))
+            edge, draw = self.first_edge[node], _uniform(own[active], len(steps))
             later = np.flatnonzero(upto[edge] <= draw)
             while len(later):
                 edge[later] += 1
