@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -170,6 +171,47 @@ def kfold_cross_validation(spark: SparkSession, warehouse: str, folds: int = 5)
     return ev.classification_report(predictions, by=("fold",))
 
 
+def known_frequencies(tf: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Per-document token counts without the tokens that ``vocabulary`` lacks.
+    Documents stay, also those that lose all tokens."""
+    known = tf.join(vocabulary, "token", "left_semi").unionByName(tf.where(F.col("token").isNull()))
+    sizes = known.groupBy("doc_id", "label").agg(F.sum("tf").alias("n_tokens"))
+    return known.drop("n_tokens").join(sizes, ["doc_id", "label"])
+
+
+def compare_smoothing_formulas(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Test predictions per label under three ways to smooth: with each class's
+    own vocabulary size, as this classifier does, with that of all classes, and
+    the latter with unknown test tokens skipped."""
+    own = trained_model(spark, warehouse)
+    tests = test_frequencies(spark, warehouse)
+    vocabulary = materialize(own.token_counts.select("token").distinct(), fresh_dir(spark, "vocabulary"))
+    sizes = nb.class_denominators(own.token_counts).withColumn("all_tokens", F.lit(vocabulary.count()))
+    shared = sizes.select("label", (F.col("n_tokens") + F.col("all_tokens")).alias("denominator"))
+    terms = materialize(nb.class_terms(own.class_counts, shared), fresh_dir(spark, "class_terms"))
+    textbook = replace(own, terms=terms)
+    formulas = {
+        "own_vocabulary": (own, tests),
+        "global_vocabulary": (textbook, tests),
+        "known_tokens": (textbook, known_frequencies(tests, vocabulary)),
+    }
+    one, none = F.lit(1), F.lit(0)
+    hit = F.when(F.col("label") == F.col("predicted"), one).otherwise(none)
+
+    def row(label: F.Column, *counts: F.Column) -> F.Column:
+        names = ("n_docs", "n_predicted", "n_correct")
+        return F.struct(label.alias("label"), *[n.cast("long").alias(name) for n, name in zip(counts, names)])
+
+    rows = []
+    for formula, (model, tf) in formulas.items():
+        sides = F.array(row(F.col("label"), one, none, hit), row(F.col("predicted"), none, one, none))
+        candidates = own.terms.select(F.inline(F.array(row(F.col("candidate"), none, none, none))))
+        found = sc.classify_frequencies(model, tf).select(F.inline(sides)).unionByName(candidates)
+        rows.append(found.withColumn("formula", F.lit(formula)))
+    counts = rows[0].unionByName(rows[1]).unionByName(rows[2]).where(F.col("label").isNotNull())
+    return counts.groupBy("formula", "label").agg(*[F.sum(c).alias(c) for c in ("n_docs", "n_predicted", "n_correct")])
+
+
 # Retraining points of the learning curve (UTC quarter starts).
 LEARNING_CURVE_CUTOFFS = (
     "2025-04-01",

@@ -618,6 +618,26 @@ best AS (
        count(*) FILTER (model = 'updated' AND candidate = label) AS n_correct_updated
 FROM best WHERE place = 1 GROUP BY month"""
 
+_SHARED_VOCABULARY_TERMS = _MODEL_TERMS.replace(
+    "CAST(sum(n) AS BIGINT) + count(*) AS denominator",
+    "CAST(sum(n) AS BIGINT) + (SELECT count(DISTINCT token) FROM token_counts) AS denominator",
+)
+_KNOWN_DOCS = f"""known_docs AS (
+  SELECT doc_id, label, array_to_string(list_filter({TOKENS}, lambda t: list_contains(vocabulary, t)), ' ') AS text
+  FROM test_docs, (SELECT list(DISTINCT token) AS vocabulary FROM token_counts))"""
+COMPARE_SMOOTHING_FORMULAS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{formula}' AS formula, * FROM ({_with(*parts)}SELECT label,
+  (SELECT count(*) FROM predictions p WHERE p.label = l.label) AS n_docs,
+  (SELECT count(*) FROM predictions p WHERE p.predicted = l.label) AS n_predicted,
+  (SELECT count(*) FROM predictions p WHERE p.label = l.label AND p.predicted = l.label) AS n_correct
+FROM (SELECT candidate AS label FROM candidates UNION SELECT label FROM test_docs) l)"""
+    for formula, parts in {
+        "own_vocabulary": _TEST_SCORING,
+        "global_vocabulary": (_TRAIN_MODEL, _SHARED_VOCABULARY_TERMS, TEST_DOCS, _scores("test_docs")),
+        "known_tokens": (_TRAIN_MODEL, _SHARED_VOCABULARY_TERMS, TEST_DOCS, _KNOWN_DOCS, _scores("known_docs")),
+    }.items()
+)
+
 # Query name -> reference SQL, for every job SQL can state exactly.
 REFERENCE_SQL = {
     "scan_documents": SCAN_DOCUMENTS_SQL,
@@ -678,6 +698,7 @@ REFERENCE_SQL = {
     "fold_feedback_into_model": FOLD_FEEDBACK_INTO_MODEL_SQL,
     "kfold_cross_validation": KFOLD_CROSS_VALIDATION_SQL,
     "learning_curve": LEARNING_CURVE_SQL,
+    "compare_smoothing_formulas": COMPARE_SMOOTHING_FORMULAS_SQL,
     "route_incoming_for_review": ROUTE_INCOMING_FOR_REVIEW_SQL,
     "retrain_without_suspect_files": RETRAIN_WITHOUT_SUSPECT_FILES_SQL,
     "replay_monthly_feedback": REPLAY_MONTHLY_FEEDBACK_SQL,

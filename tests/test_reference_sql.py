@@ -69,6 +69,7 @@ JOBS = {
     "fold_feedback_into_model": model_jobs.fold_feedback_into_model,
     "kfold_cross_validation": prediction_jobs.kfold_cross_validation,
     "learning_curve": prediction_jobs.learning_curve,
+    "compare_smoothing_formulas": prediction_jobs.compare_smoothing_formulas,
     "route_incoming_for_review": feedback_jobs.route_incoming_for_review,
     "retrain_without_suspect_files": feedback_jobs.retrain_without_suspect_files,
     "replay_monthly_feedback": feedback_jobs.replay_monthly_feedback,
