@@ -12,6 +12,7 @@ from nbflow.operators import scoring as sc
 from nbflow.plans.common import fresh_dir, materialize, stored_model, trained_model, training_documents
 from nbflow.plans.model_jobs import merge_counts
 from nbflow.plans.prediction_jobs import folded_frequencies, held_out_predictions, test_frequencies
+from nbflow.plans.stage_jobs import save_model
 from nbflow.sources.incoming import current_versions
 from nbflow.sources.tables import read_table
 
@@ -188,3 +189,54 @@ def replay_monthly_feedback(spark: SparkSession, warehouse: str) -> DataFrame:
     )
     after = sc.classify_frequencies(updated, tf, carry[1:]).groupBy("month").agg(hit.alias("n_correct_updated"))
     return before.join(after, "month")
+
+
+def learn_from_unlabelled(
+    start: nb.NaiveBayesModel, unlabelled: DataFrame, tests: DataFrame, rounds: int = 10
+) -> tuple[nb.NaiveBayesModel, list[tuple[int, int, int]]]:
+    """The model after the last round, and ``(round, n_changed, n_correct)``.
+
+    Each round gives every unlabelled document the class that the model before
+    predicts, and trains on those in addition to the start. It ends with the first
+    round that changes no class, or after ``rounds``. Both tables hold token counts
+    by document; unlabelled documents without tokens take no part."""
+    spark = unlabelled.sparkSession
+    unlabelled = unlabelled.where("n_tokens > 0")
+
+    def correct(model: nb.NaiveBayesModel) -> int:
+        return sc.classify_frequencies(model, tests).where(F.col("predicted") == F.col("label")).count()
+
+    model, before, report = start, None, [(0, 0, correct(start))]
+    for number in range(1, rounds + 1):
+        found = sc.classify_frequencies(model, unlabelled, ("doc_id",)).select("doc_id", F.col("predicted").alias("label"))
+        found = materialize(found, fresh_dir(spark, "assigned_classes"))
+        if before is None:
+            changed = found.count()
+        else:
+            changed = found.join(before.withColumnRenamed("label", "old"), "doc_id").where("label != old").count()
+        added = nb.train_frequencies(unlabelled.join(found, "doc_id"), ("doc_id",))
+        model = stored_model(
+            nb.NaiveBayesModel(
+                merge_counts(start.class_counts, added.class_counts, ["label"], "n_docs"),
+                merge_counts(start.token_counts, added.token_counts, ["label", "token"], "n"),
+            ),
+            fresh_dir(spark, "extended_model"),
+        )
+        report.append((number, changed, correct(model)))
+        if not changed:
+            break
+        before = found
+    return model, report
+
+
+def train_with_unlabelled_documents(
+    spark: SparkSession, warehouse: str, rounds: int = 10, model_dir: str | None = None
+) -> DataFrame:
+    """Learn from incoming documents of unknown class, and show what each round
+    does to the test predictions. The last model is saved to ``model_dir``."""
+    unknown = current_versions(read_table(spark, warehouse, "incoming_docs")).where("known_label IS NULL")
+    tf = materialize(nb.token_frequencies(unknown, ("doc_id",)), fresh_dir(spark, "unlabelled_tokens"))
+    start, tests = trained_model(spark, warehouse), test_frequencies(spark, warehouse)
+    model, report = learn_from_unlabelled(start, tf, tests, rounds)
+    save_model(model.class_counts, model.token_counts, model_dir or fresh_dir(spark, "unlabelled_model"))
+    return spark.createDataFrame(report, "round int, n_changed long, n_correct long")
