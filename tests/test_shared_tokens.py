@@ -48,3 +48,13 @@ def test_all_tokens_of_a_document_stay_in_one_task(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert tasks == [1] * 20
+
+
+def test_tokens_are_counted_within_their_document(spark):
+    """Counting keeps no table of tokens that grows with the documents of a task."""
+    texts = {1: "b a b  b c a", 2: "", 3: None, 4: "é é e"}
+    tf = nb.token_frequencies(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), ("doc_id",))
+    assert "Aggregate" not in tf._jdf.queryExecution().executedPlan().toString()
+    found = {(r.doc_id, r.n_tokens, r.token, r.tf) for r in tf.collect()}
+    counts = {doc: Counter((text or "").split()) for doc, text in texts.items()}
+    assert found == {(doc, c.total(), *x) for doc, c in counts.items() for x in [*c.items(), (None, 0)]}
