@@ -13,7 +13,7 @@ from nbflow.plans.common import fresh_dir, materialize, stored_model, trained_mo
 from nbflow.plans.model_jobs import merge_counts
 from nbflow.plans.prediction_jobs import folded_frequencies, held_out_predictions, test_frequencies
 from nbflow.plans.stage_jobs import save_model
-from nbflow.sources.incoming import current_versions
+from nbflow.sources.incoming import current_versions, stored_versions
 from nbflow.sources.tables import read_table
 
 # Margins are compared, and reported, with so many decimals.
@@ -66,7 +66,7 @@ def route_incoming_for_review(
     tested = sc.best_two(model, test_frequencies(spark, warehouse)).select("label", "predicted", margin)
     thresholds = materialize(margin_thresholds(tested, precision), fresh_dir(spark, "margin_thresholds"))
 
-    current = current_versions(read_table(spark, warehouse, "incoming_docs")).select("doc_id", "sent_at", "channel", "text")
+    current = stored_versions(read_table(spark, warehouse, "incoming_docs")).select("doc_id", "sent_at", "channel", "text")
     tf = materialize(nb.token_frequencies(current, ("doc_id",)), fresh_dir(spark, "incoming_tokens"))
     found = sc.best_two(model, tf, ("doc_id",)).select("doc_id", "predicted", margin)
     certain = F.coalesce(F.col("margin") >= F.col("threshold"), F.lit(False))

@@ -16,14 +16,14 @@ from nbflow.operators import evaluation as ev
 from nbflow.operators import model as nb
 from nbflow.operators import scoring as sc
 from nbflow.plans.common import fresh_dir, materialize, trained_model, training_documents
-from nbflow.sources.incoming import current_versions
+from nbflow.sources.incoming import current_versions, stored_versions
 from nbflow.sources.tables import read_table
 
 
 def incoming_predictions(spark: SparkSession, warehouse: str) -> DataFrame:
     """Current version of every incoming document with its prediction."""
     model = trained_model(spark, warehouse)
-    current = current_versions(read_table(spark, warehouse, "incoming_docs"))
+    current = stored_versions(read_table(spark, warehouse, "incoming_docs"))
     pred = sc.classify(model, current.select("doc_id", "text"), ("doc_id",))
     out = current.drop("text").join(pred, "doc_id")
     return materialize(out, fresh_dir(spark, "incoming_predictions"))

@@ -12,7 +12,7 @@ from nbflow.operators import scoring as sc
 from nbflow.operators.confidence import DRAWS, f1_change_intervals
 from nbflow.plans.common import fresh_dir, materialize, stored_model, test_documents
 from nbflow.sources import stage_files as sf
-from nbflow.sources.incoming import current_versions
+from nbflow.sources.incoming import stored_versions
 from nbflow.sources.stage_lines import (
     load_predictions,
     prediction_line_status,
@@ -221,6 +221,6 @@ def classify_incoming_with_saved_model(spark: SparkSession, warehouse: str, outp
     """Classify the current version of each incoming document with the saved
     model, writing the predictions as Parquet."""
     model = stored_model(load_saved_model(spark, warehouse), fresh_dir(spark, "saved_model"))
-    docs = current_versions(read_table(spark, warehouse, "incoming_docs")).select("doc_id", "text")
+    docs = stored_versions(read_table(spark, warehouse, "incoming_docs")).select("doc_id", "text")
     pred = sc.classify(model, docs, ("doc_id",))
     return materialize(pred, output_dir or fresh_dir(spark, "incoming_predictions"))

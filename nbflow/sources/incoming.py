@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from nbflow.sources.tables import fresh_dir, materialize
+
 incoming_schema = T.StructType(
     [
         T.StructField("doc_id", T.LongType()),
@@ -83,3 +85,9 @@ def current_versions(feed: DataFrame) -> DataFrame:
         F.min("version").alias("version"), F.sum("n_deliveries").alias("n_deliveries")
     )
     return merged.select("doc_id", "version.*", "n_deliveries").select(*VERSION_COLUMNS)
+
+
+def stored_versions(feed: DataFrame) -> DataFrame:
+    """``current_versions``, stored. Finding them sorts and shuffles whole texts,
+    so steps that read them more than once start from here."""
+    return materialize(current_versions(feed), fresh_dir(feed.sparkSession, "current_versions"))

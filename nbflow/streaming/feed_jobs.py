@@ -20,9 +20,9 @@ from nbflow.operators.model import NaiveBayesModel
 from nbflow.plans.common import fresh_dir, trained_model
 from nbflow.sources.incoming import (
     VERSION_COLUMNS,
-    current_versions,
     deliveries,
     read_incoming_stream,
+    stored_versions,
     version_order_key,
 )
 from nbflow.sources.tables import read_table
@@ -65,7 +65,7 @@ def classify_incoming_stream_job(
     table = UpsertTable(table_path, ("doc_id",))
 
     def score_batch(batch: DataFrame, epoch_id: int) -> None:
-        current = current_versions(batch)
+        current = stored_versions(batch)
         scored = sc.classify(model, current.select("doc_id", "text"), ("doc_id",)).withColumnRenamed("doc_id", "_id")
         rows = current.withColumn("_order", version_order_key()).join(scored, F.col("doc_id").eqNullSafe(F.col("_id")))
         version = F.struct("_order.*", "predicted", "log_score").alias("version")

@@ -58,3 +58,17 @@ def test_tokens_are_counted_within_their_document(spark):
     found = {(r.doc_id, r.n_tokens, r.token, r.tf) for r in tf.collect()}
     counts = {doc: Counter((text or "").split()) for doc, text in texts.items()}
     assert found == {(doc, c.total(), *x) for doc, c in counts.items() for x in [*c.items(), (None, 0)]}
+
+
+@pytest.mark.parametrize("places", [1, 2])
+def test_a_document_keeps_only_the_best_classes_of_a_row_of_weights(spark, places):
+    model = nb.train(spark.createDataFrame(TRAINING, "label string, text string"))
+    documents = spark.createDataFrame(list(TEXTS.items()), "doc_id long, text string")
+    rows = sc._contenders(model, nb.token_frequencies(documents, ("doc_id",)), ("doc_id",), places).collect()
+    # Two rows of weights hold the 40 classes, and one row stands for the document.
+    assert max(Counter(r.doc_id for r in rows).values()) == 3
+    assert max(len(r["first"]) for r in rows) == places
+    scores = expected_scores()
+    for doc in TEXTS:
+        found = sorted((c.neg, c.candidate) for r in rows if r.doc_id == doc for c in r["first"])
+        assert -found[0][0] == pytest.approx(max(scores[doc, label] for label, _ in TRAINING))
