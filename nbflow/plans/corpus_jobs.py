@@ -42,7 +42,9 @@ def label_from_path(spark: SparkSession, warehouse: str) -> DataFrame:
 def tokenize(spark: SparkSession, warehouse: str) -> DataFrame:
     """Distinct tokens of each test document with their counts."""
     tf = token_frequencies(test_documents(spark, warehouse))
-    return tf.where(F.col("token").isNotNull()).select("doc_id", "label", "token", "tf")
+    # A path may be listed as several files.
+    counts = tf.where(F.col("token").isNotNull()).groupBy("doc_id", "label", "n_tokens", "token")
+    return counts.agg(F.sum("tf").alias("tf")).drop("n_tokens")
 
 
 def count_class_lines_raw(spark: SparkSession, warehouse: str) -> DataFrame:

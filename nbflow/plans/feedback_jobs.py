@@ -126,7 +126,7 @@ def retrain_without_suspect_files(
     parts = [
         tally(full.class_counts, n_train=F.col("n_docs")),
         tally(suspects, n_suspect=one),
-        tally(tests.where(F.col("token").isNull()), n_test=one),
+        tally(tests.where(F.col("token").isNull()).distinct(), n_test=one),
         tally(correct(full), n_correct_full=one),
         tally(correct(clean), n_correct_clean=one),
     ]

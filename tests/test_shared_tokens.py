@@ -72,3 +72,9 @@ def test_a_document_keeps_only_the_best_classes_of_a_row_of_weights(spark, place
     for doc in TEXTS:
         found = sorted((c.neg, c.candidate) for r in rows if r.doc_id == doc for c in r["first"])
         assert -found[0][0] == pytest.approx(max(scores[doc, label] for label, _ in TRAINING))
+
+
+def test_explanations_add_up_repeated_rows_of_a_document(spark):
+    model = nb.train(spark.createDataFrame(TRAINING, "label string, text string"))
+    documents = spark.createDataFrame([(1, "t3 t3 all"), (1, "t3 t3 all")], "doc_id long, text string")
+    assert {(r.token, r.tf) for r in sc.explain(model, documents).collect()} == {("t3", 4), ("all", 2)}
