@@ -199,33 +199,51 @@ def learn_from_unlabelled(
     Each round gives every unlabelled document the class that the model before
     predicts, and trains on those in addition to the start. It ends with the first
     round that changes no class, or after ``rounds``. Both tables hold token counts
-    by document; unlabelled documents without tokens take no part."""
+    by document; unlabelled documents without tokens take no part.
+
+    A model classifies both tables in one pass. The next one differs from it by the
+    documents that change class, so only their tokens are counted again."""
     spark = unlabelled.sparkSession
     unlabelled = unlabelled.where("n_tokens > 0")
+    carry = ("is_test", "doc_id", "label")
+
+    def side(tf: DataFrame, is_test: bool, label: F.Column) -> DataFrame:
+        doc_id = F.col("doc_id").cast("string").alias("doc_id")
+        return tf.select(F.lit(is_test).alias("is_test"), doc_id, label.alias("label"), "n_tokens", "token", "tf")
 
-    def correct(model: nb.NaiveBayesModel) -> int:
-        return sc.classify_frequencies(model, tests).where(F.col("predicted") == F.col("label")).count()
+    both = side(tests, True, F.col("label")).unionByName(side(unlabelled, False, F.lit(None).cast("string")))
 
-    model, before, report = start, None, [(0, 0, correct(start))]
+    def classified(model: nb.NaiveBayesModel) -> tuple[DataFrame, int]:
+        found = materialize(sc.classify_frequencies(model, both, carry), fresh_dir(spark, "assigned_classes"))
+        assigned = found.where("NOT is_test").select("doc_id", F.col("predicted").alias("new"))
+        return assigned, found.where("is_test AND predicted = label").count()
+
+    assigned, correct = classified(start)
+    model, report = start, [(0, 0, correct)]
+    moved = assigned.withColumn("old", F.lit(None).cast("string"))
     for number in range(1, rounds + 1):
-        found = sc.classify_frequencies(model, unlabelled, ("doc_id",)).select("doc_id", F.col("predicted").alias("label"))
-        found = materialize(found, fresh_dir(spark, "assigned_classes"))
-        if before is None:
-            changed = found.count()
-        else:
-            changed = found.join(before.withColumnRenamed("label", "old"), "doc_id").where("label != old").count()
-        added = nb.train_frequencies(unlabelled.join(found, "doc_id"), ("doc_id",))
+        changed = moved.count()
+        if not changed:
+            report.append((number, 0, correct))
+            break
+        sides = F.array(
+            F.struct(F.col("old").alias("label"), F.lit(-1).alias("n_docs")),
+            F.struct(F.col("new").alias("label"), F.lit(1).alias("n_docs")),
+        )
+        moves = moved.select("doc_id", F.inline(sides)).where("label IS NOT NULL")
+        tokens = unlabelled.where("token IS NOT NULL").withColumn("doc_id", F.col("doc_id").cast("string"))
+        gains = tokens.join(moves, "doc_id").select("label", "token", (F.col("tf") * F.col("n_docs")).alias("n"))
         model = stored_model(
             nb.NaiveBayesModel(
-                merge_counts(start.class_counts, added.class_counts, ["label"], "n_docs"),
-                merge_counts(start.token_counts, added.token_counts, ["label", "token"], "n"),
+                merge_counts(model.class_counts, moves, ["label"], "n_docs"),
+                merge_counts(model.token_counts, gains, ["label", "token"], "n").where("n > 0"),
             ),
             fresh_dir(spark, "extended_model"),
         )
-        report.append((number, changed, correct(model)))
-        if not changed:
-            break
-        before = found
+        before = assigned.withColumnRenamed("new", "old")
+        assigned, correct = classified(model)
+        report.append((number, changed, correct))
+        moved = assigned.join(before, "doc_id").where("new != old")
     return model, report
 
 

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 from nbflow.operators import model as nb
+from nbflow.plans import feedback_jobs
 from nbflow.plans.feedback_jobs import learn_from_unlabelled
 
 
@@ -40,3 +41,17 @@ def test_rounds_equal_a_plain_loop(spark):
     model, report = learn_from_unlabelled(nb.train(table(train)), unknown, nb.token_frequencies(table(tests)))
     assert report == want
     assert sum(r.n_docs for r in model.class_counts.collect()) == len(train) + len(unlabelled)
+
+
+def test_each_model_classifies_all_documents_once(spark, monkeypatch):
+    calls, classify = [], feedback_jobs.sc.classify_frequencies
+    monkeypatch.setattr(feedback_jobs.sc, "classify_frequencies", lambda *a, **k: calls.append(a) or classify(*a, **k))
+    table = lambda rows: spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, label string, text string")
+    known = table([("a", "x x y"), ("b", "z z y"), ("b", "z")])
+    unknown = nb.token_frequencies(table([(None, "x v"), (None, "z w"), (None, "v v v")]), ("doc_id",))
+    start = nb.train(known)
+    model, report = learn_from_unlabelled(start, unknown, nb.token_frequencies(known))
+    assert report[-1][1] == 0
+    # The last round changes no class, so its model is the one before.
+    assert len(calls) == len(report) - 1
+    assert sum(r.n for r in model.token_counts.collect()) == 7 + 7
