@@ -222,6 +222,8 @@ def learn_from_unlabelled(
     model, report = start, [(0, 0, correct)]
     moved = assigned.withColumn("old", F.lit(None).cast("string"))
     for number in range(1, rounds + 1):
+        # Stored, their size is known, so that they are sent to the tokens and not the reverse.
+        moved = materialize(moved, fresh_dir(spark, "changed_classes"))
         changed = moved.count()
         if not changed:
             report.append((number, 0, correct))
