@@ -69,7 +69,7 @@ def classify_incoming_stream_job(
         scored = sc.classify(model, current.select("doc_id", "text"), ("doc_id",)).withColumnRenamed("doc_id", "_id")
         rows = current.withColumn("_order", version_order_key()).join(scored, F.col("doc_id").eqNullSafe(F.col("_id")))
         version = F.struct("_order.*", "predicted", "log_score").alias("version")
-        table.write_batch(rows.select("doc_id", version), epoch_id)
+        table.write_merged(rows.select("doc_id", version), epoch_id)
 
     writer = read_incoming_stream(spark, feed_path).writeStream.foreachBatch(score_batch)
     return _run(writer, checkpoint, trigger_once), table

@@ -57,6 +57,10 @@ class UpsertTable:
         """Add a batch; can be given to ``foreachBatch``."""
         self._write(self._merged(batch), "batch", number)
 
+    def write_merged(self, batch: DataFrame, number: int) -> None:
+        """Add a batch that has one row for each key already; nothing is shuffled."""
+        self._write(batch, "batch", number)
+
     def _rows(self, spark: SparkSession, folders: dict[int, str]) -> DataFrame:
         rows = spark.read.parquet(*[f"{self.path}/{name}" for name in folders.values()])
         return self._merged(rows) if len(folders) > 1 else rows

@@ -78,3 +78,27 @@ def test_explanations_add_up_repeated_rows_of_a_document(spark):
     model = nb.train(spark.createDataFrame(TRAINING, "label string, text string"))
     documents = spark.createDataFrame([(1, "t3 t3 all"), (1, "t3 t3 all")], "doc_id long, text string")
     assert {(r.token, r.tf) for r in sc.explain(model, documents).collect()} == {("t3", 4), ("all", 2)}
+
+
+def test_counts_of_a_token_are_together_before_they_are_laid_out_by_class(spark):
+    counts = spark.createDataFrame([("a", "x", 2), ("b", "x", 1)], "label string, token string, n long")
+    numbers = spark.createDataFrame([("a", 0, 0), ("b", 0, 1)], "candidate string, _block long, _slot long")
+    weights = sc._weights(nb.NaiveBayesModel(counts, counts), numbers)
+    plan = weights._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[plan.index("hashpartitioning(token") :]
+    (row,) = weights.collect()
+    assert (row["_total"], row["_weights"][2]) == (3, None)
+    assert row["_weights"][:2] == pytest.approx([math.log(3), math.log(2)])
+
+
+def test_rare_tokens_of_a_document_are_in_one_task_again_when_summed(spark):
+    words = spark.range(400).selectExpr("id % 20 AS doc_id", "20L AS n_tokens", "string(id) AS token", "1L AS tf")
+    known = F.array(F.lit(None).cast("double"), F.lit(0.5), *[F.lit(None).cast("double")] * 30).alias("_weights")
+    rare = words.select("token", F.lit(0).alias("_block"), known)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        met = sc._meet_rare(words, rare, ["token"], ("doc_id",)).withColumn("task", F.spark_partition_id())
+        found = met.groupBy("doc_id").agg(F.count_distinct("task").alias("n"), F.sum(F.col("_weights")[1]).alias("sum"))
+        assert {(r.n, r["sum"]) for r in found.collect()} == {(1, 10.0)}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -35,6 +35,13 @@ def test_order_of_batches_does_not_matter(spark, table, order):
     assert rows_of(table.read(spark)) == CURRENT
 
 
+def test_a_merged_batch_is_stored_as_it_is(spark, table):
+    table.write_batch(batch(spark, BATCHES[0]), 0)
+    table.write_merged(batch(spark, BATCHES[1]), 1)
+    table.write_merged(batch(spark, BATCHES[2]).repartition(2, "id"), 2)
+    assert rows_of(table.read(spark)) == CURRENT
+
+
 def test_repeated_and_unfinished_batches_count_once(spark, table):
     for number, rows in enumerate(BATCHES):
         table.write_batch(batch(spark, rows), number)
